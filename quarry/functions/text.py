@@ -13,17 +13,18 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TERM_REGEX = r"([\p{L}\p{N}]+)"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc_lower(s: pd.Series) -> pd.Series:
     """NFKC-normalise then lower-case (null stays null)."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v).lower() if isinstance(v, str) else None)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """NFKC-normalise, keeping case."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
@@ -33,13 +34,13 @@ def _fold(v: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFKD", v) if not unicodedata.combining(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_accents(s: pd.Series) -> pd.Series:
     """NFKD with combining marks removed (ASCII folding of accents)."""
     return s.map(lambda v: _fold(v) if isinstance(v, str) else None)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_lower(s: pd.Series) -> pd.Series:
     """Fold accents, then lower-case."""
     return s.map(lambda v: _fold(v).lower() if isinstance(v, str) else None)

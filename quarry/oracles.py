@@ -1,0 +1,8 @@
+"""Reference SQL for DuckDB that states what some queries return.
+
+Each entry is the job's result written as plain SQL over the input tables
+(registered as views under their table names); tests compare the Spark job with
+it. Only jobs whose result SQL can state exactly have an entry.
+"""
+
+ORACLES: dict[str, str] = {}
