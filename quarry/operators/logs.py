@@ -134,7 +134,7 @@ def enrich_networks(
         F.lit(None).cast("long").alias("_hi"),
         *fields,
     )
-    lookup = broadcast_if_small(v4.unionByName(v6))
+    lookup = broadcast_if_small(v4.unionByName(v6).withColumnRenamed("_fam", "_lfam"))
 
     addr = F.col(ip)
     num = ipv4_number(addr)
@@ -146,12 +146,12 @@ def enrich_networks(
         }
     )
     cond = (
-        (keyed["_fam"] == lookup["_fam"])
-        & (keyed["_rbucket"] == lookup["_bucket"])
-        & ((lookup["_fam"] == 6) | keyed["_num"].between(lookup["_lo"], lookup["_hi"]))
+        (F.col("_fam") == F.col("_lfam"))
+        & (F.col("_rbucket") == F.col("_bucket"))
+        & ((F.col("_lfam") == 6) | F.col("_num").between(F.col("_lo"), F.col("_hi")))
     )
     joined = keyed.join(lookup, cond, "left")
-    return joined.drop(lookup["_fam"]).drop("_num", "_rbucket", "_bucket", "_lo", "_hi", "_fam")
+    return joined.drop("_num", "_rbucket", "_bucket", "_lo", "_hi", "_fam", "_lfam")
 
 
 def classify_agents(requests: DataFrame, rules: DataFrame, agent: str = "user_agent") -> DataFrame:

@@ -404,3 +404,118 @@ def multi_get_clicked(spark: SparkSession, base: str) -> DataFrame:
     lst = listings(spark, base).select("listing_id", "title", "price", F.lit(True).alias("_hit"))
     out = ids.join(lst, "listing_id", "left")
     return out.select("listing_id", F.coalesce("_hit", F.lit(False)).alias("found"), "title", "price", "clicks")
+
+
+def weighted_brand_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Review-count-weighted brand rating and the median absolute deviation of prices per brand."""
+    from quarry.operators.aggs import median_and_mad
+
+    lst = listings(spark, base).select("listing_id", clean_key("brand").alias("brand"), "rating", "price").filter(F.col("brand").isNotNull())
+    weights = read_table(spark, base, "reviews").groupBy("listing_id").agg(F.count(F.lit(1)).alias("_w"))
+    lw = lst.join(weights, "listing_id", "left").fillna({"_w": 0})
+    use = F.col("rating").isNotNull() & (F.col("_w") > 0)
+    per = lw.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(F.when(use, F.col("rating") * F.col("_w"))).alias("_num"),
+        F.sum(F.when(use, F.col("_w"))).alias("_den"),
+    )
+    prices = lw.filter(F.col("price").isNotNull()).withColumn("price", F.col("price").cast("double"))
+    spread = median_and_mad(prices, ["brand"], "price").withColumnRenamed("median", "median_price").withColumnRenamed("mad", "price_mad")
+    out = per.join(spread, "brand", "left")
+    return out.select(
+        "brand", "listings",
+        F.when(F.coalesce(F.col("_den"), F.lit(0)) > 0, F.col("_num") / F.col("_den")).cast("double").alias("weighted_rating"),
+        "median_price", "price_mad",
+    )
+
+
+def tag_cooccurrence_graph(spark: SparkSession, base: str, seed: str = "wireless", hops: int = 2, size: int = 5,
+                           min_doc_count: int = 3) -> DataFrame:
+    """Graph exploration over tag co-occurrence from a seed tag, hop by hop, by significance.
+
+    Each hop joins the current frontier (at most ``size`` tags) to the listing/tag
+    pairs, so the work per hop is the listings of the frontier, not all tag pairs.
+    """
+    from quarry.operators.aggs import attach_totals
+
+    lt = listings(spark, base).select("listing_id", F.explode(norm_tags()).alias("tag")).cache()
+    bg = lt.groupBy("tag").agg(F.count(F.lit(1)).alias("_bg"))
+    bg_total = listings(spark, base).agg(F.count(F.lit(1)).alias("_bg_total"))
+    seed_count = lt.filter(F.col("tag") == seed).count()
+    rows = [(0, seed, seed_count, None, None)]
+    found = {seed}
+    frontier = [seed]
+    for hop in range(1, hops + 1):
+        fr = lt.filter(F.col("tag").isin(*frontier))
+        docs = fr.select("listing_id").distinct()
+        fg_total = docs.count()
+        cand = lt.join(docs, "listing_id", "left_semi").filter(~F.col("tag").isin(*found))
+        fg = cand.groupBy("tag").agg(F.count(F.lit(1)).alias("doc_count")).filter(F.col("doc_count") >= min_doc_count)
+        scored = attach_totals(fg.join(bg, "tag"), bg_total).withColumn(
+            "score", F.col("doc_count") / F.lit(float(max(fg_total, 1))) - F.col("_bg") / F.col("_bg_total")
+        )
+        top = scored.orderBy(F.col("score").desc(), F.col("tag").asc()).limit(size).collect()
+        if not top:
+            break
+        new = [r["tag"] for r in top]
+        pairs = fr.select("listing_id", F.col("tag").alias("_from")).join(lt.filter(F.col("tag").isin(*new)), "listing_id")
+        shared = pairs.groupBy("tag", "_from").agg(F.count(F.lit(1)).alias("_n"))
+        w = Window.partitionBy("tag").orderBy(F.col("_n").desc(), F.col("_from").asc())
+        conn = {r["tag"]: r["_from"] for r in shared.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).collect()}
+        for r in top:
+            rows.append((hop, r["tag"], int(r["doc_count"]), float(r["score"]), conn.get(r["tag"])))
+        found.update(new)
+        frontier = new
+    lt.unpersist()
+    return spark.createDataFrame(rows, "hop int, tag string, doc_count bigint, score double, connected_from string")
+
+
+def shingle_sets(lst: DataFrame, size: int = 3) -> DataFrame:
+    """(listing_id, shingles): distinct word n-grams of the description (n = ``size``)."""
+    t = lst.select("listing_id", terms("description").alias("_t")).filter(F.size("_t") >= size)
+    grams = F.transform(F.sequence(F.lit(0), F.size("_t") - size), lambda i: F.array_join(F.slice("_t", i + 1, size), " "))
+    return t.select("listing_id", F.array_sort(F.array_distinct(grams)).alias("shingles"))
+
+
+def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+    """Pairs with shingle Jaccard >= threshold by MinHash banding plus exact verification.
+
+    Identical shingle sets are collapsed first (their pairs have Jaccard 1), so
+    repeated copies never crowd an LSH bucket. With 20 bands of 5 hashes a pair at
+    Jaccard 0.8 becomes a candidate with probability above 0.999; every reported
+    pair carries its exact Jaccard value.
+    """
+    keyed = sets.withColumn("_set", F.xxhash64(F.array_join("shingles", "\u0001")))
+    groups = keyed.groupBy("_set").agg(F.min("listing_id").alias("_rep"), F.array_sort(F.collect_list("listing_id")).alias("_ids"))
+    reps = keyed.join(groups.select("_set", F.col("_rep").alias("listing_id")), ["_set", "listing_id"])
+    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
+
+    def min_hash(seed: int):
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
+
+    mins = F.array(*[min_hash(i) for i in range(bands * rows)])
+    sig = reps.select("listing_id", "_set", mins.alias("_mh"))
+    band_keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col("_mh")[b * rows + j] for j in range(rows)]).alias("bucket")) for b in range(bands)])
+    bucketed = sig.select("listing_id", F.inline(band_keys))
+    cand = bucketed.alias("a").join(bucketed.alias("b"), ["band", "bucket"]).filter(F.col("a.listing_id") < F.col("b.listing_id"))
+    cand = cand.select(F.col("a.listing_id").alias("_a"), F.col("b.listing_id").alias("_b")).distinct()
+    s = sets.select("listing_id", "shingles")
+    j = cand.join(s.withColumnRenamed("listing_id", "_a").withColumnRenamed("shingles", "_sa"), "_a").join(
+        s.withColumnRenamed("listing_id", "_b").withColumnRenamed("shingles", "_sb"), "_b"
+    )
+    inter = F.size(F.array_intersect("_sa", "_sb"))
+    jac = inter / (F.size("_sa") + F.size("_sb") - inter)
+    similar_reps = j.withColumn("jaccard", jac.cast("double")).filter(F.col("jaccard") >= threshold).select("_a", "_b", "jaccard")
+    members = groups.select(F.col("_rep"), F.explode("_ids").alias("_m"))
+    expanded = similar_reps.join(members.withColumnRenamed("_rep", "_a").withColumnRenamed("_m", "_ma"), "_a").join(
+        members.withColumnRenamed("_rep", "_b").withColumnRenamed("_m", "_mb"), "_b"
+    ).select(F.least("_ma", "_mb").alias("listing_a"), F.greatest("_ma", "_mb").alias("listing_b"), "jaccard")
+    same = groups.filter(F.size("_ids") > 1).select(F.explode("_ids").alias("_x"), "_ids").select(
+        F.col("_x").alias("listing_a"), F.explode(F.filter("_ids", lambda y: y > F.col("_x"))).alias("listing_b")
+    ).withColumn("jaccard", F.lit(1.0))
+    return expanded.unionByName(same).distinct()
+
+
+def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Listing pairs whose descriptions are near duplicates (word 3-shingle Jaccard >= 0.8)."""
+    return near_duplicate_pairs(shingle_sets(listings(spark, base)))
