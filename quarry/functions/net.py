@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-
-
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
 def ipv4_number(col) -> Column:
-    """IPv4 text to its 32-bit number; null when the text is not a dotted quad of 0-255."""
+    """IPv4 text to its 32-bit number; null unless it is a dotted quad of 0-255.
+
+    Built from ``split`` and casts only (no regex, no higher-order function), so
+    it stays inside whole-stage code generation.
+    """
     c = _c(col)
-    parts = [F.regexp_extract(c, _IPV4, i).cast("long") for i in range(1, 5)]
-    ok = c.rlike(_IPV4)
-    for p in parts:
-        ok = ok & (p <= 255)
-    num = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(ok, num)
+    parts = F.split(c, r"\.")
+    ok = F.size(parts) == 4
+    num = F.lit(0).cast("long")
+    for i in range(4):
+        p = F.element_at(parts, i + 1)
+        v = p.try_cast("int")
+        ok = ok & F.length(p).between(1, 3) & v.isNotNull() & (v >= 0) & (v <= 255) & ((F.length(p) == 1) | ~p.startswith("0"))
+        num = num * 256 + v
+    return F.when(F.coalesce(ok, F.lit(False)), num)
 
 
 def is_ipv6(col) -> Column:
@@ -28,22 +32,25 @@ def is_ipv6(col) -> Column:
 
 
 def ipv6_groups(col) -> Column:
-    """The eight 16-bit groups of an IPv6 address as numbers (``::`` expanded)."""
+    """The eight 16-bit group texts of an IPv6 address (``::`` expanded to zeros)."""
     c = F.lower(_c(col))
     halves = F.split(c, "::", 2)
-    head = F.when(halves[0] == "", F.array().cast("array<string>")).otherwise(F.split(halves[0], ":"))
-    tail = F.when(
-        F.size(halves) < 2, F.array().cast("array<string>")
-    ).otherwise(F.when(halves[1] == "", F.array().cast("array<string>")).otherwise(F.split(halves[1], ":")))
+    empty = F.array().cast("array<string>")
+    head = F.when(F.element_at(halves, 1) == "", empty).otherwise(F.split(F.element_at(halves, 1), ":"))
+    second = F.when(F.size(halves) >= 2, F.element_at(halves, 2))
+    tail = F.when(second.isNull() | (second == ""), empty).otherwise(F.split(second, ":"))
     fill = F.array_repeat(F.lit("0"), F.greatest(F.lit(0), F.lit(8) - F.size(head) - F.size(tail)))
-    full = F.when(F.size(halves) < 2, head).otherwise(F.concat(head, fill, tail))
-    return F.transform(full, lambda g: F.conv(g, 16, 10).cast("long"))
+    return F.when(F.size(halves) < 2, head).otherwise(F.concat(head, fill, tail))
 
 
 def ipv6_prefix48(col) -> Column:
     """The /48 prefix of an IPv6 address as a 48-bit number (its first three groups)."""
     g = ipv6_groups(col)
-    return g[0] * F.lit(1 << 32) + g[1] * F.lit(1 << 16) + g[2]
+
+    def group(i: int) -> Column:
+        return F.conv(F.element_at(g, i), 16, 10).cast("long")
+
+    return group(1) * F.lit(1 << 32) + group(2) * F.lit(1 << 16) + group(3)
 
 
 def cidr_parts(col) -> tuple[Column, Column]:

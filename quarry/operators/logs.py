@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.net import ipv4_block_range, ipv4_number, ipv6_prefix48
-from quarry.operators.joins import broadcast_if_small
+from quarry.functions.net import ipv4_number, ipv6_prefix48
 
 COMBINED_LINE = (
     r'^(\S+) - (\S+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '
@@ -44,67 +43,61 @@ def _month_number(abbrev: Column) -> Column:
     return m[abbrev]
 
 
-def _utc(y, mo, d, h, mi, s, sign, oh, om) -> Column:
-    local = F.try_make_timestamp_ntz(
-        y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("decimal(8,6)")
-    )
-    offset_s = F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)) * (oh.cast("int") * 3600 + om.cast("int") * 60)
-    bad_offset = (oh.cast("int") > 23) | (om.cast("int") > 59)
-    return F.when(~bad_offset, local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset_s.cast("decimal(18,6)")))
-
-
 def parse_lines(lines: DataFrame, message: str = "message") -> DataFrame:
-    """Add the typed request fields and a ``_reject`` reason (null when the line parses)."""
+    """Add the typed request fields and a ``_reject`` reason (null when the line parses).
+
+    Each layout is matched once: its groups are captured into one delimited string
+    and split, then both layouts fill the same intermediate columns, so the typed
+    fields are built from one small set of expressions.
+    """
     msg = F.col(message)
-    # One regex pass per layout: the groups are captured into one delimited string.
     sep = "\u0001"
-    lines = lines.withColumns(
-        {
-            "_cg": F.when(msg.rlike(COMBINED_LINE), F.split(F.regexp_replace(msg, COMBINED_LINE, sep.join(f"${i}" for i in range(1, 19))), sep)),
-            "_eg": F.when(msg.rlike(EDGE_LINE), F.split(F.regexp_replace(msg, EDGE_LINE, sep.join(f"${i}" for i in range(1, 16))), sep)),
-        }
-    )
-
-    def c(i: int) -> Column:
-        return F.col("_cg")[i - 1]
-
-    def e(i: int) -> Column:
-        return F.col("_eg")[i - 1]
-
-    def dash_null(v: Column) -> Column:
-        return F.when(v != "-", v)
-
-    is_c = F.col("_cg").isNotNull()
-    is_e = F.col("_eg").isNotNull()
-
-    c_ts = _utc(c(5), _month_number(c(4)), c(3), c(6), c(7), c(8), c(9), c(10), c(11))
-    e_ts = _utc(e(1), e(2), e(3), e(4), e(5), e(6), e(7), e(8), e(9))
-    target = F.when(is_c, c(13)).when(is_e, e(12))
-    raw_bytes = F.when(is_c, c(15)).when(is_e, e(14))
-    raw_path = F.substring_index(target, "?", 1)
-    decoded = F.try_url_decode(F.replace(raw_path, F.lit("+"), F.lit("%2B")))
-
-    out = lines.select(
+    cg = F.split(F.regexp_replace(msg, COMBINED_LINE, sep.join(f"${i}" for i in range(1, 19))), sep)
+    eg = F.split(F.regexp_replace(msg, EDGE_LINE, sep.join(f"${i}" for i in range(1, 16))), sep)
+    staged = lines.withColumns({"_cg": F.when(msg.rlike(COMBINED_LINE), cg), "_eg": F.when(msg.rlike(EDGE_LINE), eg)})
+    c, e = F.col("_cg"), F.col("_eg")
+    is_c = c.isNotNull()
+
+    def pick(ci: int | None, ei: int | None) -> Column:
+        cv = c[ci - 1] if ci else F.lit(None).cast("string")
+        ev = e[ei - 1] if ei else F.lit(None).cast("string")
+        return F.when(is_c, cv).otherwise(ev)
+
+    staged = staged.select(
         "*",
-        F.when(is_c, c_ts).when(is_e, e_ts).alias("event_ts"),
-        F.when(is_c, c(1)).when(is_e, e(10)).alias("client_ip"),
-        F.when(is_c, c(12)).when(is_e, e(11)).alias("method"),
-        decoded.alias("url_path"),
-        F.when(F.instr(target, "?") > 0, F.substring(target, F.instr(target, "?") + 1, 1 << 30)).alias("query_string"),
-        F.when(is_c, c(14)).when(is_e, e(13)).cast("int").alias("status"),
-        F.when(raw_bytes != "-", raw_bytes.try_cast("long")).alias("bytes"),
-        F.when(is_c, c(18).cast("double") * F.lit(1000.0)).when(is_e, e(15).cast("double")).alias("response_ms"),
-        F.when(is_c, dash_null(c(16))).alias("referrer"),
-        F.when(is_c, dash_null(c(17))).alias("user_agent"),
-        F.when(~is_c & ~is_e, F.lit("unrecognised layout")).alias("_layout_reject"),
+        pick(5, 1).alias("_y"), F.when(is_c, _month_number(c[3])).otherwise(e[1].cast("int")).alias("_mo"),
+        pick(3, 3).alias("_d"), pick(6, 4).alias("_h"), pick(7, 5).alias("_mi"), pick(8, 6).alias("_s"),
+        pick(9, 7).alias("_sign"), pick(10, 8).alias("_oh"), pick(11, 9).alias("_om"),
+        pick(1, 10).alias("client_ip"), pick(12, 11).alias("method"), pick(13, 12).alias("_target"),
+        pick(14, 13).alias("_status"), pick(15, 14).alias("_bytes"),
+        F.when(is_c, c[17].cast("double") * F.lit(1000.0)).otherwise(e[14].cast("double")).alias("response_ms"),
+        F.when(is_c & (c[15] != "-"), c[15]).alias("referrer"),
+        F.when(is_c & (c[16] != "-"), c[16]).alias("user_agent"),
     )
+    local = F.try_make_timestamp_ntz(
+        F.col("_y").cast("int"), F.col("_mo").cast("int"), F.col("_d").cast("int"), F.col("_h").cast("int"),
+        F.col("_mi").cast("int"), F.col("_s").cast("decimal(8,6)"),
+    )
+    offset_s = F.when(F.col("_sign") == "-", F.lit(-1)).otherwise(F.lit(1)) * (F.col("_oh").cast("int") * 3600 + F.col("_om").cast("int") * 60)
+    valid_offset = (F.col("_oh").cast("int") <= 23) & (F.col("_om").cast("int") <= 59)
+    event_ts = F.when(valid_offset, local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset_s.cast("decimal(18,6)")))
+    target = F.col("_target")
+    out = staged.withColumns({
+        "event_ts": event_ts,
+        "url_path": F.try_url_decode(F.replace(F.substring_index(target, "?", 1), F.lit("+"), F.lit("%2B"))),
+        "query_string": F.when(F.instr(target, "?") > 0, F.substring(target, F.instr(target, "?") + 1, 1 << 30)),
+        "status": F.col("_status").cast("int"),
+        "bytes": F.when(F.col("_bytes") != "-", F.col("_bytes").try_cast("long")),
+    })
+    layout_ok = is_c | F.col("_eg").isNotNull()
     reason = (
-        F.when(F.col("_layout_reject").isNotNull(), F.col("_layout_reject"))
+        F.when(~layout_ok, F.lit("unrecognised layout"))
         .when(F.col("event_ts").isNull(), F.lit("invalid timestamp"))
         .when(F.col("url_path").isNull(), F.lit("invalid path encoding"))
-        .when(raw_bytes.isNull() | ((raw_bytes != "-") & F.col("bytes").isNull()), F.lit("invalid bytes"))
+        .when((F.col("_bytes") != "-") & F.col("bytes").isNull(), F.lit("invalid bytes"))
     )
-    return out.withColumn("_reject", reason).drop("_layout_reject", "_cg", "_eg")
+    helpers = ["_cg", "_eg", "_y", "_mo", "_d", "_h", "_mi", "_s", "_sign", "_oh", "_om", "_target", "_status", "_bytes"]
+    return out.withColumn("_reject", reason).drop(*helpers)
 
 
 def enrich_networks(
@@ -116,16 +109,17 @@ def enrich_networks(
     by their prefix bucket; the request side is probed without a shuffle.
     """
     is_v6 = F.col("network").contains(":")
-    v4 = blocks.filter(~is_v6)
-    start, end = ipv4_block_range(F.col("network"))
+    # Built in named steps so each parsed value is computed once.
+    v4 = blocks.filter(~is_v6).select(
+        F.substring_index("network", "/", 1).alias("_addr"), F.substring_index("network", "/", -1).cast("int").alias("_bits"), *fields
+    )
+    v4 = v4.withColumn("_n", ipv4_number(F.col("_addr"))).withColumn("_size", F.shiftleft(F.lit(1).cast("long"), 32) / F.pow(F.lit(2.0), F.col("_bits")))
+    v4 = v4.withColumn("_size", F.col("_size").cast("long")).withColumn("_lo", F.floor(F.col("_n") / F.col("_size")).cast("long") * F.col("_size"))
+    v4 = v4.withColumn("_hi", F.col("_lo") + F.col("_size") - 1)
     v4 = v4.select(
         F.lit(4).alias("_fam"),
-        F.explode(
-            F.sequence(F.shiftright(start, 16), F.shiftright(end, 16))
-        ).alias("_bucket"),
-        start.alias("_lo"),
-        end.alias("_hi"),
-        *fields,
+        F.explode(F.sequence(F.shiftright("_lo", 16), F.shiftright("_hi", 16))).alias("_bucket"),
+        "_lo", "_hi", *fields,
     )
     v6 = blocks.filter(is_v6).select(
         F.lit(6).alias("_fam"),
@@ -134,15 +128,16 @@ def enrich_networks(
         F.lit(None).cast("long").alias("_hi"),
         *fields,
     )
-    lookup = broadcast_if_small(v4.unionByName(v6).withColumnRenamed("_fam", "_lfam"))
+    # A fixed lookup: Catalyst broadcasts it when its estimated size is under the
+    # broadcast threshold and plans a shuffle join otherwise.
+    lookup = v4.unionByName(v6).withColumnRenamed("_fam", "_lfam")
 
     addr = F.col(ip)
-    num = ipv4_number(addr)
-    keyed = requests.withColumns(
+    keyed = requests.withColumn("_num", F.when(~addr.contains(":"), ipv4_number(addr)))
+    keyed = keyed.withColumns(
         {
-            "_fam": F.when(addr.contains(":"), F.lit(6)).when(num.isNotNull(), F.lit(4)),
-            "_num": num,
-            "_rbucket": F.when(addr.contains(":"), ipv6_prefix48(addr)).otherwise(F.shiftright(num, 16)),
+            "_fam": F.when(addr.contains(":"), F.lit(6)).when(F.col("_num").isNotNull(), F.lit(4)),
+            "_rbucket": F.when(addr.contains(":"), ipv6_prefix48(addr)).otherwise(F.shiftright(F.col("_num"), 16)),
         }
     )
     cond = (

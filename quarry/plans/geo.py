@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.geo import EARTH_RADIUS_M, geohash, geotile, haversine, in_box, in_envelope, in_ring, shortest_repr
-from quarry.operators.joins import broadcast_if_small
 from quarry.sources.tables import read_table
 
 CELL_DEG = 1.0
@@ -102,9 +101,9 @@ def enrich_listing_zones(spark: SparkSession, base: str) -> DataFrame:
     lst = located_listings(spark, base).select("listing_id", "lat", "lon")
     clat, clon = _cell(F.col("lat"), F.col("lon"))
     lst = lst.withColumns({"cell_lat": clat, "cell_lon": clon})
-    zones = broadcast_if_small(zone_cells(read_table(spark, base, "geo_zones")).select(
+    zones = zone_cells(read_table(spark, base, "geo_zones")).select(
         "zone_id", "name", "kind", "coords", "radius_m", "cell_lat", "cell_lon"
-    ))
+    )
     hits = lst.join(zones, ["cell_lat", "cell_lon"]).filter(zone_contains(F.col("lat"), F.col("lon")))
     per = hits.groupBy("listing_id").agg(
         F.array_sort(F.collect_set("zone_id")).alias("zone_ids"), F.min(F.struct("zone_id", "name")).alias("_first")
@@ -128,7 +127,7 @@ def zone_distance_rings(spark: SparkSession, base: str) -> DataFrame:
     circles = read_table(spark, base, "geo_zones").filter(F.col("kind") == "circle").select(
         "zone_id", "kind", "coords", F.lit(outer_m).alias("radius_m")
     )
-    cells = broadcast_if_small(zone_cells(circles).select("zone_id", "coords", "cell_lat", "cell_lon"))
+    cells = zone_cells(circles).select("zone_id", "coords", "cell_lat", "cell_lon")
     lst = located_listings(spark, base).select("listing_id", "lat", "lon")
     clat, clon = _cell(F.col("lat"), F.col("lon"))
     lst = lst.withColumns({"cell_lat": clat, "cell_lon": clon})
