@@ -519,3 +519,82 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 2
 def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listing pairs whose descriptions are near duplicates (word 3-shingle Jaccard >= 0.8)."""
     return near_duplicate_pairs(shingle_sets(listings(spark, base)))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+PRICE_HISTOGRAM_SQL = """
+WITH b AS (SELECT CAST(floor(price / 25) AS BIGINT) AS k, rating FROM listings WHERE price IS NOT NULL),
+c AS (SELECT k, count(*) AS doc_count, avg(rating) AS avg_rating FROM b GROUP BY k),
+sp AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM c)
+SELECT CAST(sp.k * 25 AS DECIMAL(12,2)) AS bucket, coalesce(c.doc_count, 0) AS doc_count, c.avg_rating
+FROM sp LEFT JOIN c USING (k)
+"""
+
+CATEGORY_PATH_ROLLUP_SQL = """
+WITH p AS (SELECT price, string_split(category_path, '/') AS parts FROM listings),
+e AS (SELECT price, array_to_string(parts[1:i], '/') AS path FROM p, range(1, len(parts) + 1) t(i))
+SELECT path, len(string_split(path, '/')) AS depth, count(*) AS doc_count, avg(price)::DOUBLE AS avg_price
+FROM e GROUP BY path
+"""
+
+NESTED_OFFER_MATCH_SQL = """
+WITH o AS (SELECT listing_id, unnest(offers) AS o FROM listings),
+q AS (SELECT listing_id, o.seller AS seller, o.price AS price FROM o
+      WHERE o.in_stock AND o.price <= 50.00 AND o.ships_from IN ('DE', 'NL'))
+SELECT listing_id, CAST(count(*) AS INTEGER) AS offers_matched,
+       list(seller ORDER BY price, seller NULLS FIRST)[1:3] AS inner_hits
+FROM q GROUP BY listing_id
+"""
+
+OFFER_STATS_NESTED_SQL = """
+WITH o AS (SELECT listing_id, split_part(category_path, '/', 1) AS category, unnest(offers) AS o FROM listings)
+SELECT o.ships_from AS ships_from, category, count(*) AS offers,
+       count(*) FILTER (WHERE coalesce(o.in_stock, false)) AS in_stock_offers,
+       min(o.price) AS min_price, avg(o.price)::DOUBLE AS avg_price, count(DISTINCT listing_id) AS listings
+FROM o GROUP BY 1, 2
+"""
+
+MISSING_FIELD_COUNTS_SQL = """
+WITH m AS (
+  SELECT description IS NULL AS description, brand IS NULL AS brand, price IS NULL AS price, rating IS NULL AS rating,
+         location IS NULL AS location,
+         (embedding IS NULL OR len(list_filter(embedding, lambda x: x IS NOT NULL)) = 0) AS embedding,
+         (tags IS NULL OR len(list_filter(tags, lambda x: x IS NOT NULL)) = 0) AS tags,
+         (attributes IS NULL OR cardinality(attributes) = 0) AS attributes,
+         (offers IS NULL OR len(list_filter(offers, lambda x: x IS NOT NULL)) = 0) AS offers
+  FROM listings)
+SELECT field, count(*) FILTER (WHERE missing) AS missing, count(*) FILTER (WHERE NOT missing) AS present
+FROM (UNPIVOT m ON description, brand, price, rating, location, embedding, tags, attributes, offers INTO NAME field VALUE missing)
+GROUP BY field
+"""
+
+BRAND_SQL_REPORT_SQL = """
+WITH g AS (SELECT brand, lang, count(*) AS n, avg(price)::DOUBLE AS avg_price, max(rating) AS max_rating
+           FROM listings GROUP BY brand, lang HAVING count(*) >= 5)
+SELECT brand, lang, n, avg_price, max_rating,
+       CAST(row_number() OVER (ORDER BY avg_price DESC NULLS FIRST, brand ASC NULLS LAST, lang ASC NULLS LAST) AS INTEGER) AS position
+FROM g
+"""
+
+KEYSET_PAGED_LISTINGS_SQL = """
+WITH o AS (SELECT listing_id, rating, row_number() OVER (ORDER BY rating DESC NULLS LAST, listing_id DESC) AS pos FROM listings)
+SELECT listing_id, CAST((pos - 1) // 500 + 1 AS INTEGER) AS page, CAST((pos - 1) % 500 + 1 AS INTEGER) AS position, rating
+FROM o
+"""
+
+CHEAPEST_OFFER_SORT_SQL = """
+WITH p AS (SELECT listing_id, list_filter(list_transform(offers, lambda o: o.price), lambda x: x IS NOT NULL) AS prices FROM listings),
+s AS (SELECT listing_id, list_min(prices) AS min_offer,
+             CASE WHEN len(prices) > 0 THEN list_sum(prices)::DOUBLE / len(prices) END AS avg_offer FROM p)
+SELECT listing_id, min_offer, avg_offer,
+       CAST(row_number() OVER (ORDER BY min_offer ASC NULLS LAST, avg_offer ASC NULLS LAST, listing_id) AS INTEGER) AS position
+FROM s
+"""
+
+MULTI_GET_CLICKED_SQL = """
+WITH c AS (SELECT unnest(clicked_ids) AS listing_id FROM search_requests),
+ids AS (SELECT listing_id, count(*) AS clicks FROM c WHERE listing_id IS NOT NULL GROUP BY listing_id)
+SELECT ids.listing_id, l.listing_id IS NOT NULL AS found, l.title, l.price, ids.clicks
+FROM ids LEFT JOIN listings l USING (listing_id)
+"""

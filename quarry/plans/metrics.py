@@ -231,3 +231,75 @@ def host_summary(s: DataFrame) -> DataFrame:
 def host_summary_transform(spark: SparkSession, base: str) -> DataFrame:
     """Per-host summary table (the final state of the continuous transform)."""
     return host_summary(samples(spark, base))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+ROLLUP_HOST_METRICS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics)
+SELECT host, date_trunc('hour', ts) AS hour, count(*) AS samples,
+       count(cpu_pct) AS cpu_count, sum(cpu_pct) AS cpu_sum, min(cpu_pct) AS cpu_min, max(cpu_pct) AS cpu_max,
+       count(load_1m) AS load_count, sum(load_1m) AS load_sum, min(load_1m) AS load_min, max(load_1m) AS load_max
+FROM s GROUP BY 1, 2
+"""
+
+ROLLUP_SEARCH_CPU_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics)
+SELECT service, CAST(ts AS DATE) AS day, count(*) AS samples, avg(cpu_pct) AS avg_cpu
+FROM s GROUP BY 1, 2
+"""
+
+LAST_SAMPLE_PER_HOST_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics),
+f AS (SELECT host, arg_min(ts, (ts, sample_id)) AS first_ts, arg_min(cpu_pct, (ts, sample_id)) AS first_cpu,
+             arg_max(ts, (ts, sample_id)) AS last_ts, arg_max(cpu_pct, (ts, sample_id)) AS last_cpu
+      FROM s WHERE cpu_pct IS NOT NULL GROUP BY host),
+m AS (SELECT host, arg_max(mem_used_bytes, (ts, sample_id)) AS last_mem FROM s WHERE mem_used_bytes IS NOT NULL GROUP BY host),
+h AS (SELECT DISTINCT host FROM s)
+SELECT h.host, f.first_ts, f.first_cpu, f.last_ts, f.last_cpu, m.last_mem
+FROM h LEFT JOIN f USING (host) LEFT JOIN m USING (host)
+"""
+
+DELAYED_DATA_AUDIT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics),
+b AS (SELECT host, date_trunc('hour', ts) AS hour, ingested_at FROM s)
+SELECT host, hour, count(*) FILTER (WHERE ingested_at <= hour + INTERVAL 1 HOUR + INTERVAL 2 MINUTE) AS seen,
+       count(*) AS total,
+       count(*) - count(*) FILTER (WHERE ingested_at <= hour + INTERVAL 1 HOUR + INTERVAL 2 MINUTE) AS missed
+FROM b GROUP BY 1, 2
+HAVING count(*) - count(*) FILTER (WHERE ingested_at <= hour + INTERVAL 1 HOUR + INTERVAL 2 MINUTE) > 0
+"""
+
+LATENCY_HISTOGRAM_PERCENTILES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics WHERE latency_ms IS NOT NULL),
+cells AS (SELECT service, CAST(ts AS DATE) AS day, unnest(latency_ms."values") AS v, unnest(latency_ms.counts) AS c FROM s),
+per AS (SELECT service, day, v, sum(c) AS c FROM cells GROUP BY 1, 2, 3),
+cum AS (SELECT *, sum(c) OVER (PARTITION BY service, day ORDER BY v) AS cum, sum(c) OVER (PARTITION BY service, day) AS n FROM per)
+SELECT service, day, max(n) AS observations,
+       min(v) FILTER (WHERE cum * 100 >= n * 50) AS p50,
+       min(v) FILTER (WHERE cum * 100 >= n * 90) AS p90,
+       min(v) FILTER (WHERE cum * 100 >= n * 99) AS p99,
+       sum(v * c) / sum(c) AS mean
+FROM cum GROUP BY 1, 2
+"""
+
+NETWORK_RATE_DERIVATIVE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics),
+b AS (SELECT host, time_bucket(INTERVAL 10 MINUTE, ts) AS bucket, max(net_in_bytes) AS value FROM s GROUP BY 1, 2),
+r AS (SELECT host, min(bucket) AS lo, max(bucket) AS hi FROM b GROUP BY 1),
+sp AS (SELECT host, unnest(generate_series(lo, hi, INTERVAL 10 MINUTE)) AS bucket FROM r),
+f AS (SELECT sp.host, sp.bucket, b.value FROM sp LEFT JOIN b USING (host, bucket)),
+d AS (SELECT *, lag(value) OVER (PARTITION BY host ORDER BY bucket) AS prev FROM f)
+SELECT host, bucket, value,
+       CASE WHEN value IS NULL OR prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END AS derivative,
+       (CASE WHEN value IS NULL OR prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END) / 600.0 AS rate_per_s
+FROM d
+"""
+
+HOST_SUMMARY_TRANSFORM_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics)
+SELECT host, sha256(host) AS entity_id, min(service) AS service, min(dc) AS dc, count(*) AS samples,
+       min(ts) AS first_ts, max(ts) AS last_ts, avg(cpu_pct) AS avg_cpu, max(cpu_pct) AS max_cpu,
+       max(mem_used_bytes) AS max_mem_used_bytes, min(disk_free_bytes) AS min_disk_free_bytes
+FROM s GROUP BY host
+"""

@@ -135,3 +135,18 @@ def write_query_entities(spark: SparkSession, base: str, out_dir: str) -> str:
     ent = query_stats_transform(spark, base)
     return write_snapshot(ent.repartition("entity_id").sortWithinPartitions("entity_id"), out_dir)
 
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+REQUEST_DATE_RANGES_SQL = """
+WITH n AS (SELECT TIMESTAMP '2026-03-31 00:00:00' AS now),
+r AS (
+  SELECT 'last_day' AS range_name, user_id FROM search_requests, n WHERE ts >= now - INTERVAL 1 DAY AND ts < now
+  UNION ALL SELECT 'last_week', user_id FROM search_requests, n WHERE ts >= date_trunc('day', now - INTERVAL 7 DAY) AND ts < now
+  UNION ALL SELECT 'this_month', user_id FROM search_requests, n WHERE ts >= date_trunc('month', now) AND ts < now
+  UNION ALL SELECT 'older', user_id FROM search_requests, n WHERE ts < now - INTERVAL 7 DAY),
+names AS (SELECT unnest(['last_day', 'last_week', 'this_month', 'older']) AS range_name)
+SELECT names.range_name, count(r.range_name) AS requests, count(DISTINCT r.user_id) AS users
+FROM names LEFT JOIN r USING (range_name) GROUP BY names.range_name
+"""

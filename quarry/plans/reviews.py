@@ -276,3 +276,29 @@ def sparse_term_vector_search(spark: SparkSession, base: str, n_queries: int = 2
     return sim.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "query_id", "rank", "review_id", "similarity"
     )
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+TOP_REVIEWS_PER_LISTING_SQL = """
+WITH r AS (SELECT listing_id, review_id, helpful_votes,
+                  row_number() OVER (PARTITION BY listing_id ORDER BY helpful_votes DESC, created_at DESC, review_id) AS rank,
+                  count(*) OVER (PARTITION BY listing_id) AS reviews_total
+           FROM reviews)
+SELECT listing_id, CAST(rank AS INTEGER) AS rank, review_id, helpful_votes, reviews_total FROM r WHERE rank <= 3
+"""
+
+REVIEWS_OF_MATCHING_LISTINGS_SQL = """
+WITH l AS (SELECT listing_id FROM listings WHERE starts_with(category_path, 'electronics/') AND price >= 100.00)
+SELECT 'child' AS kind, r.listing_id, r.review_id FROM reviews r SEMI JOIN l USING (listing_id)
+UNION ALL
+SELECT 'childless' AS kind, l.listing_id, CAST(NULL AS BIGINT) AS review_id FROM l ANTI JOIN reviews r USING (listing_id)
+"""
+
+REVIEW_STARS_BY_CATEGORY_SQL = """
+WITH r AS (SELECT r.listing_id, r.stars, split_part(l.category_path, '/', 1) AS category
+           FROM reviews r JOIN listings l USING (listing_id))
+SELECT category, stars, count(*) AS reviews, count(DISTINCT listing_id) AS listings FROM r GROUP BY 1, 2
+UNION ALL
+SELECT category, 0 AS stars, count(*) AS reviews, count(DISTINCT listing_id) AS listings FROM r GROUP BY 1
+"""
