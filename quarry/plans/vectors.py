@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from quarry.operators.sorts import global_position
 from quarry.sources.tables import read_table
 
 DIMS = 32
@@ -159,6 +160,5 @@ def listing_embedding_outliers(spark: SparkSession, base: str, k: int = 5, share
     vec = usable_vectors(spark, base).checkpoint()
     scored = knn_distances(vec, k).checkpoint()
     n_out = int(np.ceil(scored.count() * share))
-    flagged = scored.orderBy(F.col("knn_distance").desc(), F.col("listing_id").asc()).limit(n_out).select("listing_id", F.lit(True).alias("_o"))
-    out = scored.join(flagged, "listing_id", "left")
-    return out.select("listing_id", "knn_distance", F.coalesce("_o", F.lit(False)).alias("is_outlier"))
+    pos = global_position(scored, [F.col("knn_distance").desc(), F.col("listing_id").asc()], "_pos")
+    return pos.select("listing_id", "knn_distance", (F.col("_pos") <= n_out).alias("is_outlier"))
