@@ -11,6 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used for an aggregate or a narrow projection that a job reads more than once,
+    so the expensive input (such as parsing raw lines) runs a single time.
+    """
+    from quarry.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (corpus totals, bounds) to every row of ``df``.
 
@@ -44,6 +56,7 @@ def gap_fill(counts: DataFrame, keys: list[str], ts: str, step: str, fill: dict[
     With ``global_range`` every key gets every bucket from the overall first to the
     overall last. Filled rows take ``fill`` values (other columns null).
     """
+    counts = materialize(counts)
     if global_range:
         rng = counts.agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
         bounds = attach_totals(counts.select(*keys).distinct(), rng)

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.geo import haversine
 from quarry.functions.net import ipv4_number
-from quarry.operators.aggs import attach_totals, first_bucket_running_distinct, gap_fill, median_and_mad, shannon_entropy
+from quarry.operators.aggs import attach_totals, first_bucket_running_distinct, gap_fill, materialize, median_and_mad, shannon_entropy
 from quarry.operators.logs import classify_agents, enrich_networks, parse_lines, structure_access_logs
 from quarry.session import use_utc
 from quarry.sources.tables import read_table, write_snapshot
@@ -107,7 +107,7 @@ def busiest_hour_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 def client_population_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Clients whose hourly volume is far above the hour's median, in MAD units."""
-    hourly = _hourly(parsed_requests(spark, base), ["client_ip"])
+    hourly = materialize(_hourly(parsed_requests(spark, base), ["client_ip"]))
     stats = median_and_mad(hourly, ["hour"], "requests")
     out = hourly.join(stats, "hour").filter(F.col("mad") > 0)
     out = out.withColumn("ratio", (F.col("requests") - F.col("median")) / F.col("mad"))
@@ -164,8 +164,8 @@ def composite_page(groups: DataFrame, after: tuple | None, size: int = 100,
 
 def distinct_clients_daily(spark: SparkSession, base: str) -> DataFrame:
     """Distinct client addresses per host and day, with the running distinct count."""
-    r = parsed_requests(spark, base).select("host", F.to_date("event_ts").alias("day"), "client_ip")
-    daily = r.groupBy("host", "day").agg(F.count_distinct("client_ip").alias("distinct_clients"))
+    r = materialize(parsed_requests(spark, base).select("host", F.to_date("event_ts").alias("day"), "client_ip").distinct())
+    daily = r.groupBy("host", "day").agg(F.count(F.lit(1)).alias("distinct_clients"))
     running = first_bucket_running_distinct(r, ["host"], "day", "client_ip").select("host", "day", "_new")
     filled = gap_fill(daily, ["host"], "day", "1 day", {"distinct_clients": 0})
     out = filled.join(running, ["host", "day"], "left").fillna({"_new": 0})
@@ -274,7 +274,7 @@ def write_purged_requests(spark: SparkSession, base: str, out_dir: str) -> dict[
 def rare_user_agents(spark: SparkSession, base: str, max_clients: int = 3) -> DataFrame:
     """User agents seen from at most a few client addresses, scored by -ln(frequency)."""
     r = parsed_requests(spark, base).filter(F.col("user_agent").isNotNull())
-    per = r.groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("client_ip").alias("clients"))
+    per = materialize(r.groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("client_ip").alias("clients")))
     per = attach_totals(per, per.agg(F.sum("requests").alias("_total")))
     return per.filter(F.col("clients") <= max_clients).select(
         "user_agent", "requests", "clients", (-F.ln(F.col("requests") / F.col("_total"))).alias("score")
@@ -340,7 +340,7 @@ def rollover_access_logs(spark: SparkSession, base: str, max_docs: int = 50_000,
     """
     r = parsed_requests(spark, base).select("log_id", "event_ts", F.to_date("event_ts").alias("day"))
     cutoff = F.date_sub(F.to_date(F.lit(now)), retention_days)
-    r = r.filter(F.col("day") >= cutoff)
+    r = materialize(r.filter(F.col("day") >= cutoff))
     per_sec = r.groupBy("day", "event_ts").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("day").orderBy("event_ts").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_sec.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
@@ -379,6 +379,7 @@ def unusual_client_location(spark: SparkSession, base: str, pct: float = 99.0) -
     r = enrich_networks(lines, blocks, fields=("country_code", "_blat", "_blon"))
     r = classify_agents(r, read_table(spark, base, "agent_rules"))
     r = r.filter(F.col("_blat").isNotNull() & F.col("agent_name").isNotNull())
+    r = materialize(r.select("log_id", "agent_name", "_blat", "_blon"))
     usual = r.groupBy("agent_name").agg(F.avg("_blat").alias("_ulat"), F.avg("_blon").alias("_ulon"))
     d = r.join(usual, "agent_name").withColumn("distance_km", haversine("_blat", "_blon", "_ulat", "_ulon"))
     per_value = d.groupBy("agent_name", "distance_km").agg(F.count(F.lit(1)).alias("_n"))
@@ -397,7 +398,7 @@ def unusual_client_location(spark: SparkSession, base: str, pct: float = 99.0) -
 
 def unusual_request_time(spark: SparkSession, base: str, min_requests: int = 50, min_share: float = 0.005) -> DataFrame:
     """Requests made in an hour of day that is rare for their client."""
-    r = parsed_requests(spark, base).select("log_id", "client_ip", F.hour("event_ts").alias("hour_of_day"))
+    r = materialize(parsed_requests(spark, base).select("log_id", "client_ip", F.hour("event_ts").alias("hour_of_day")))
     per = r.groupBy("client_ip", "hour_of_day").agg(F.count(F.lit(1)).alias("_n"))
     per = per.withColumn("_total", F.sum("_n").over(Window.partitionBy("client_ip")))
     rare = per.filter(F.col("_total") >= min_requests).withColumn("share", F.col("_n") / F.col("_total")).filter(
@@ -441,7 +442,7 @@ def error_rate_alerts(requests: DataFrame, min_errors: int = 10, min_ratio: floa
     win = requests.groupBy("host", F.window("event_ts", "5 minutes")["start"].cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors")
     )
-    win = win.withColumn("error_ratio", F.col("errors") / F.col("requests"))
+    win = materialize(win.withColumn("error_ratio", F.col("errors") / F.col("requests")))
     cand = win.filter((F.col("errors") >= min_errors) & (F.col("error_ratio") > min_ratio))
     gap = F.expr(f"INTERVAL {throttle_minutes} MINUTES")
     # A candidate at least the throttle period after the previous candidate always
