@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.text import terms as analyze_col
+from quarry.operators.aggs import materialize
 
 K1 = 1.2
 B = 0.75
@@ -31,11 +32,16 @@ def analyze(text: str) -> list[str]:
     return _TERM.findall(unicodedata.normalize("NFKC", text).lower())
 
 
-def field_tokens(df: DataFrame, id_col: str, fields: list[str] | tuple[str, ...]) -> DataFrame:
-    """``(field, <id_col>, terms, dl)`` for every non-empty field, in one scan of ``df``."""
+def field_tokens(df: DataFrame, id_col: str, fields: list[str] | tuple[str, ...], materialized: bool = True) -> DataFrame:
+    """``(field, <id_col>, terms, dl)`` for every non-empty field, in one scan of ``df``.
+
+    Scoring reads the tokens twice (corpus statistics and matches), so by default
+    the analyzed corpus is checkpointed once instead of being analyzed twice.
+    """
     parts = F.array(*[F.struct(F.lit(f).alias("field"), analyze_col(F.col(f)).alias("terms")) for f in fields])
     out = df.select(F.col(id_col), F.inline(parts))
-    return out.withColumn("dl", F.size("terms")).filter(F.col("dl") > 0)
+    out = out.withColumn("dl", F.size("terms")).filter(F.col("dl") > 0)
+    return materialize(out) if materialized else out
 
 
 def field_stats(tokens: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ job says otherwise; the top level of ``category_path`` is its first segment.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from quarry.functions.text import clean_key, extract_terms, fold_lower, nfkc, squash_spaces, strip, terms
@@ -477,6 +480,32 @@ def shingle_sets(lst: DataFrame, size: int = 3) -> DataFrame:
     return t.select("listing_id", F.array_sort(F.array_distinct(grams)).alias("shingles"))
 
 
+_PRIME = (1 << 31) - 1
+
+
+def minhash_signature(hashes, n: int, seed: int = 7):
+    """MinHash signature of an array of 64-bit shingle hashes.
+
+    n universal hash functions (a*x + b) mod (2^31 - 1) are applied to every shingle
+    and minimised over the set; with 31-bit operands the products fit in uint64, so
+    each row is one vectorised numpy expression.
+    """
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, _PRIME, size=(n, 1), dtype=np.uint64)
+    b = rng.integers(0, _PRIME, size=(n, 1), dtype=np.uint64)
+    p = np.uint64(_PRIME)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(col: pd.Series) -> pd.Series:
+        out = []
+        for hs in col:
+            x = np.asarray(hs, dtype=np.int64).view(np.uint64) % p
+            out.append(((a * x[None, :] + b) % p).min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return signature(hashes)
+
+
 def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs with shingle Jaccard >= threshold by MinHash banding plus exact verification.
 
@@ -489,12 +518,7 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 2
     groups = keyed.groupBy("_set").agg(F.min("listing_id").alias("_rep"), F.array_sort(F.collect_list("listing_id")).alias("_ids"))
     reps = keyed.join(groups.select("_set", F.col("_rep").alias("listing_id")), ["_set", "listing_id"])
     hashes = F.transform("shingles", lambda s: F.xxhash64(s))
-
-    def min_hash(seed: int):
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
-
-    mins = F.array(*[min_hash(i) for i in range(bands * rows)])
-    sig = reps.select("listing_id", "_set", mins.alias("_mh"))
+    sig = reps.select("listing_id", "_set", minhash_signature(hashes, bands * rows).alias("_mh"))
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col("_mh")[b * rows + j] for j in range(rows)]).alias("bucket")) for b in range(bands)])
     bucketed = sig.select("listing_id", F.inline(band_keys))
     cand = bucketed.alias("a").join(bucketed.alias("b"), ["band", "bucket"]).filter(F.col("a.listing_id") < F.col("b.listing_id"))
@@ -518,7 +542,9 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 2
 
 def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listing pairs whose descriptions are near duplicates (word 3-shingle Jaccard >= 0.8)."""
-    return near_duplicate_pairs(shingle_sets(listings(spark, base)))
+    from quarry.operators.aggs import materialize
+
+    return near_duplicate_pairs(materialize(shingle_sets(listings(spark, base))))
 
 
 # Reference SQL (DuckDB) stating what some of these jobs return.
