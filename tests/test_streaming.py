@@ -63,3 +63,31 @@ def test_host_summary_restart_equals_batch(spark, sf001, tmp_path):
         for c in ("samples", "first_ts", "last_ts", "max_cpu", "max_mem_used_bytes", "min_disk_free_bytes", "entity_id", "service"):
             assert got[h][c] == want[h][c]
         assert abs(got[h]["avg_cpu"] - want[h]["avg_cpu"]) < 1e-9
+
+
+def test_error_watch_stream_matches_batch_for_closed_windows(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from quarry.streaming import alerts
+
+    files = split_by(os.path.join(sf001, "access_logs.parquet"), str(tmp_path / "all"), "received_at", 5)
+    src = tmp_path / "incoming"
+    src.mkdir()
+    out = str(tmp_path / "watch")
+    for f in files[:2]:
+        os.link(f, src / os.path.basename(f))
+    alerts.run_error_watch(spark, str(src), out, max_files=1)
+    for f in files[2:]:
+        os.link(f, src / os.path.basename(f))
+    folder = alerts.run_error_watch(spark, str(src), out, max_files=1)
+    streamed = alerts.read_alerts(spark, folder)
+    got = set() if streamed is None else {(r["host"], r["window_start"].replace(tzinfo=None)) for r in streamed.collect()}
+    req = requests.parsed_requests(spark, sf001)
+    newest = req.agg(F.max("event_ts")).first()[0]
+    closed_before = newest - dt.timedelta(hours=6, minutes=15)
+    batch = requests.error_rate_alerts(req).collect()
+    want = {(r["host"], r["window_start"]) for r in batch if r["window_start"] < closed_before}
+    assert want <= got
+    assert all(w >= closed_before or (h, w) in want for h, w in got)
