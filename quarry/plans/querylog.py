@@ -150,3 +150,63 @@ names AS (SELECT unnest(['last_day', 'last_week', 'this_month', 'older']) AS ran
 SELECT names.range_name, count(r.range_name) AS requests, count(DISTINCT r.user_id) AS users
 FROM names LEFT JOIN r USING (range_name) GROUP BY names.range_name
 """
+
+
+# Incremental maintenance of the query entity table ---------------------------------
+
+def query_partials(r: DataFrame) -> dict[str, DataFrame]:
+    """Mergeable state of a slice of the log: per-query sums, distinct users, latency counts."""
+    q = r.select(normalise_query("query_text").alias("query"), "user_id", "clicked_ids", "took_ms", "ts").filter(F.col("query") != "")
+    sums = q.groupBy("query").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.size("clicked_ids")).cast("long").alias("clicks"),
+        F.count_if(F.size("clicked_ids") == 0).alias("zero_click"), F.sum("took_ms").cast("long").alias("took_sum"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+    users = q.filter(F.col("user_id").isNotNull()).select("query", "user_id").distinct()
+    took = q.groupBy("query", "took_ms").agg(F.count(F.lit(1)).alias("n"))
+    return {"sums": sums, "users": users, "took": took}
+
+
+def merge_query_partials(a: dict[str, DataFrame], b: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    sums = a["sums"].unionByName(b["sums"]).groupBy("query").agg(
+        F.sum("requests").alias("requests"), F.sum("clicks").alias("clicks"), F.sum("zero_click").alias("zero_click"),
+        F.sum("took_sum").alias("took_sum"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )
+    users = a["users"].unionByName(b["users"]).distinct()
+    took = a["took"].unionByName(b["took"]).groupBy("query", "took_ms").agg(F.sum("n").alias("n"))
+    return {"sums": sums, "users": users, "took": took}
+
+
+def entities_from_partials(p: dict[str, DataFrame]) -> DataFrame:
+    users = p["users"].groupBy("query").agg(F.count(F.lit(1)).alias("users"))
+    w_all = Window.partitionBy("query")
+    lat = p["took"].withColumns({
+        "_cum": F.sum("n").over(w_all.orderBy("took_ms").rowsBetween(Window.unboundedPreceding, 0)),
+        "_tot": F.sum("n").over(w_all),
+    })
+    p50 = lat.filter(F.col("_cum") * 2 >= F.col("_tot")).groupBy("query").agg(F.min("took_ms").cast("int").alias("p50_took_ms"))
+    out = p["sums"].join(users, "query", "left").fillna({"users": 0}).join(p50, "query")
+    return out.select(
+        "query", F.sha2(F.col("query"), 256).alias("entity_id"), F.col("requests").cast("long"), F.col("users").cast("long"),
+        F.col("clicks").cast("long"), F.col("zero_click").cast("long"), (F.col("took_sum") / F.col("requests")).alias("avg_took_ms"),
+        "p50_took_ms", "first_ts", "last_ts",
+    )
+
+
+def update_query_entities(spark: SparkSession, new_rows: DataFrame, state_dir: str, out_dir: str) -> dict[str, str]:
+    """Fold a new slice of the log into the stored partial state and write the entity table.
+
+    ``state_dir`` holds the state written by the previous update (absent the first
+    time); the new state and entity table go to ``out_dir``, keyed by entity_id.
+    """
+    from quarry.session import path_exists
+
+    part = query_partials(new_rows)
+    if path_exists(spark, f"{state_dir}/sums"):
+        prev = {k: spark.read.parquet(f"{state_dir}/{k}") for k in ("sums", "users", "took")}
+        part = merge_query_partials(prev, part)
+    paths = {k: write_snapshot(v, f"{out_dir}/state/{k}") for k, v in part.items()}
+    state = {k: spark.read.parquet(v) for k, v in paths.items()}
+    ent = entities_from_partials(state)
+    paths["entities"] = write_snapshot(ent.repartition("entity_id").sortWithinPartitions("entity_id"), f"{out_dir}/entities")
+    return paths

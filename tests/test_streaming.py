@@ -91,3 +91,24 @@ def test_error_watch_stream_matches_batch_for_closed_windows(spark, sf001, tmp_p
     want = {(r["host"], r["window_start"]) for r in batch if r["window_start"] < closed_before}
     assert want <= got
     assert all(w >= closed_before or (h, w) in want for h, w in got)
+
+
+def test_query_entities_update_incrementally(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import querylog
+    from quarry.sources.tables import read_table
+
+    log = read_table(spark, sf001, "search_requests")
+    cut = log.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    first = querylog.update_query_entities(spark, log.filter(F.col("ts") < cut), str(tmp_path / "none"), str(tmp_path / "u1"))
+    second = querylog.update_query_entities(spark, log.filter(F.col("ts") >= cut), str(tmp_path / "u1" / "state"), str(tmp_path / "u2"))
+    got = {r["query"]: r for r in spark.read.parquet(second["entities"]).collect()}
+    want = {r["query"]: r for r in querylog.query_stats_transform(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        for c in ("entity_id", "requests", "users", "clicks", "zero_click", "p50_took_ms", "first_ts", "last_ts"):
+            assert g[c] == w[c], (k, c)
+        assert abs(g["avg_took_ms"] - w["avg_took_ms"]) < 1e-9
+    assert first["entities"] != second["entities"]
