@@ -377,13 +377,15 @@ def structured_listing_filter(spark: SparkSession, base: str) -> DataFrame:
     ]
     should = [F.array_contains(tags, "eco"), F.col("rating") >= 4.0]
     must_not = [F.array_contains(tags, "sale")]
-    cond = F.lit(True)
+    # Positive clauses stay bare filters (a null is dropped like false), so the
+    # scan receives them; only negated clauses need the null guard.
+    out = lst
     for c in must:
-        cond = cond & F.coalesce(c, F.lit(False))
-    cond = cond & (F.coalesce(should[0], F.lit(False)) | F.coalesce(should[1], F.lit(False)))
+        out = out.filter(c)
+    out = out.filter(F.coalesce(should[0], F.lit(False)) | F.coalesce(should[1], F.lit(False)))
     for c in must_not:
-        cond = cond & ~F.coalesce(c, F.lit(False))
-    return lst.filter(cond).select("listing_id", "price", "category_path", "brand")
+        out = out.filter(~F.coalesce(c, F.lit(False)))
+    return out.select("listing_id", "price", "category_path", "brand")
 
 
 def named_clause_matches(spark: SparkSession, base: str, minimum_should_match: int = 2) -> DataFrame:

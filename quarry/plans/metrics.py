@@ -49,12 +49,15 @@ def write_rollup(spark: SparkSession, base: str, out_dir: str) -> str:
 
 def rollup_search_cpu(spark: SparkSession, base: str, rolled_until: str = "2026-03-20 00:00:00") -> DataFrame:
     """Daily average CPU per service answered from the hourly rollup plus live samples after it."""
-    s = samples(spark, base)
+    use_utc(spark)
+    raw = read_table(spark, base, "host_metrics")
     cutoff = F.lit(rolled_until).cast("timestamp_ntz")
-    rolled = rollup_metrics(s.filter(F.col("ts") < cutoff), ("service", "host")).select(
+    # Copies share their sample time, so the time cut can run before removing
+    # copies and reach the scan.
+    rolled = rollup_metrics(drop_copies(raw.filter(F.col("ts") < cutoff), "sample_id"), ("service", "host")).select(
         "service", F.to_date("hour").alias("day"), "samples", "cpu_count", "cpu_sum"
     )
-    live = s.filter(F.col("ts") >= cutoff).select(
+    live = drop_copies(raw.filter(F.col("ts") >= cutoff), "sample_id").select(
         "service", F.to_date("ts").alias("day"), F.lit(1).cast("long").alias("samples"),
         F.col("cpu_pct").isNotNull().cast("long").alias("cpu_count"), F.col("cpu_pct").alias("cpu_sum"),
     )
