@@ -112,3 +112,23 @@ def test_query_entities_update_incrementally(spark, sf001, tmp_path):
             assert g[c] == w[c], (k, c)
         assert abs(g["avg_took_ms"] - w["avg_took_ms"]) < 1e-9
     assert first["entities"] != second["entities"]
+
+
+def test_streamed_rollup_and_anomalies_equal_batch(spark, sf001, tmp_path):
+    from quarry.streaming import rollups
+
+    files = split_by(os.path.join(sf001, "host_metrics.parquet"), str(tmp_path / "all"), "ingested_at", 4)
+    src = tmp_path / "samples"
+    src.mkdir()
+    out = str(tmp_path / "rollup")
+    for f in files[:2]:
+        os.link(f, src / os.path.basename(f))
+    rollups.run_metric_rollup(spark, str(src), out, max_files=1)
+    for f in files[2:]:
+        os.link(f, src / os.path.basename(f))
+    paths = rollups.run_metric_rollup(spark, str(src), out, max_files=1)
+    roll = rollups.current_rollup(spark, out)
+    cols = ["host", "hour", "samples", "cpu_count", "cpu_min", "cpu_max", "load_count", "load_min", "load_max"]
+    assert rows(roll, cols) == rows(metrics.rollup_host_metrics(spark, sf001), cols)
+    got = rows(spark.read.parquet(paths["final"]), ["host", "hour"])
+    assert got == rows(metrics.cpu_anomaly_detection(spark, sf001), ["host", "hour"])
