@@ -111,6 +111,8 @@ def price_histogram(spark: SparkSession, base: str, interval: int = 25) -> DataF
 
 def tag_adjacency_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Counts per named filter and per pair of filters, non-empty cells only."""
+    from quarry.operators.buckets import adjacency_matrix
+
     lst = listings(spark, base).select(norm_tags().alias("_t"), "rating", "price")
     filters = {
         "A": F.array_contains("_t", "eco"),
@@ -118,13 +120,7 @@ def tag_adjacency_matrix(spark: SparkSession, base: str) -> DataFrame:
         "C": F.col("rating") >= 4.5,
         "D": F.col("price") < 20.00,
     }
-    names = sorted(filters)
-    cells = [F.when(F.coalesce(filters[n], F.lit(False)), F.lit(n)) for n in names]
-    for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            cells.append(F.when(F.coalesce(filters[a] & filters[b], F.lit(False)), F.lit(f"{a}&{b}")))
-    hits = lst.select(F.explode(F.array_compact(F.array(*cells))).alias("cell"))
-    return hits.groupBy("cell").agg(F.count(F.lit(1)).alias("doc_count"))
+    return adjacency_matrix(lst, filters).withColumnRenamed("key", "cell")
 
 
 # English stop words removed by the fingerprint analyzer.
