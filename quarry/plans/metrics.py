@@ -183,6 +183,11 @@ def cpu_anomaly_detection(spark: SparkSession, base: str) -> DataFrame:
     return cpu_anomalies(samples(spark, base))
 
 
+def write_cpu_anomalies(spark: SparkSession, base: str, out_dir: str) -> str:
+    """Write the anomaly records to a results table (a new folder; re-runs leave it unchanged)."""
+    return write_snapshot(cpu_anomaly_detection(spark, base), out_dir, mode="ignore")
+
+
 def maintenance_window_exclusion(spark: SparkSession, base: str) -> DataFrame:
     """CPU anomalies with scheduled maintenance hours skipped and low actual values ignored."""
     return cpu_anomalies(samples(spark, base), skip_windows=MAINTENANCE_WINDOWS, min_actual=20.0)

@@ -41,12 +41,12 @@ def ingest_access_logs(spark: SparkSession, base: str) -> DataFrame:
 def write_ingest(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Write requests partitioned by UTC day and the quarantined lines with their reason.
 
-    Each run writes new folders under ``out_dir``; the output depends only on the
-    input rows, so re-running over the same input produces the same tables.
+    The output depends only on the input rows; when the tables already exist in
+    ``out_dir`` a re-run over the same input leaves them unchanged.
     """
     good, rejects = parsed_requests_and_rejects(spark, base)
-    req_path = write_snapshot(good.withColumn("day", F.to_date("event_ts")), f"{out_dir}/requests", ["day"])
-    rej_path = write_snapshot(rejects, f"{out_dir}/rejects")
+    req_path = write_snapshot(good.withColumn("day", F.to_date("event_ts")), f"{out_dir}/requests", ["day"], mode="ignore")
+    rej_path = write_snapshot(rejects, f"{out_dir}/rejects", mode="ignore")
     return {"requests": req_path, "rejects": rej_path}
 
 
