@@ -545,7 +545,7 @@ def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicate_pairs(materialize(shingle_sets(listings(spark, base))))
 
 
-# Reference SQL (DuckDB) stating what some of these jobs return.
+# Expected results of some of these jobs, stated as DuckDB SQL over the input tables.
 
 PRICE_HISTOGRAM_SQL = """
 WITH b AS (SELECT CAST(floor(price / 25) AS BIGINT) AS k, rating FROM listings WHERE price IS NOT NULL),

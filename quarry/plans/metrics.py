@@ -241,7 +241,7 @@ def host_summary_transform(spark: SparkSession, base: str) -> DataFrame:
     return host_summary(samples(spark, base))
 
 
-# Reference SQL (DuckDB) stating what some of these jobs return.
+# Expected results of some of these jobs, stated as DuckDB SQL over the input tables.
 
 ROLLUP_HOST_METRICS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM host_metrics)

@@ -137,7 +137,7 @@ def write_query_entities(spark: SparkSession, base: str, out_dir: str) -> str:
 
 
 
-# Reference SQL (DuckDB) stating what some of these jobs return.
+# Expected results of some of these jobs, stated as DuckDB SQL over the input tables.
 
 REQUEST_DATE_RANGES_SQL = """
 WITH n AS (SELECT TIMESTAMP '2026-03-31 00:00:00' AS now),

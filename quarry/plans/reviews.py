@@ -278,7 +278,7 @@ def sparse_term_vector_search(spark: SparkSession, base: str, n_queries: int = 2
     )
 
 
-# Reference SQL (DuckDB) stating what some of these jobs return.
+# Expected results of some of these jobs, stated as DuckDB SQL over the input tables.
 
 TOP_REVIEWS_PER_LISTING_SQL = """
 WITH r AS (SELECT listing_id, review_id, helpful_votes,

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows, order-insensitively and with float tolerance."""
+"""Comparing Spark results with expected rows, order-insensitively and with float tolerance."""
 
 from __future__ import annotations
 
