@@ -34,3 +34,28 @@ def has_child(parents: DataFrame, children: DataFrame, key: str, min_children: i
 def has_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Children whose parent matches (a semi join: the parent side is only probed)."""
     return children.join(parents.select(key).distinct(), key, "left_semi")
+
+
+def enrich_match(df: DataFrame, lookup: DataFrame, field: str, match_field: str, target_field: str,
+                 max_matches: int = 1, order: list | None = None) -> DataFrame:
+    """Attach lookup rows whose ``match_field`` equals ``field`` as ``target_field``.
+
+    With ``max_matches`` 1 the target is a struct, otherwise an array of at most
+    ``max_matches`` structs (the first by ``order``, else by the match key). The
+    lookup is grouped by its key first, so the join is one row per key.
+    """
+    from pyspark.sql.window import Window
+
+    cols = [c for c in lookup.columns if c != match_field]
+    w = Window.partitionBy(match_field).orderBy(*(order or [F.col(c) for c in cols[:1]]))
+    ranked = lookup.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_matches)
+    grouped = ranked.groupBy(match_field).agg(F.array_sort(F.collect_list(F.struct("_r", *cols))).alias("_m"))
+    value = F.transform("_m", lambda x: F.struct(*[x[c].alias(c) for c in cols]))
+    grouped = grouped.select(F.col(match_field).alias("_key"), (value[0] if max_matches == 1 else value).alias(target_field))
+    return df.join(grouped, df[field] == grouped["_key"], "left").drop("_key")
+
+
+def indices_boost(df: DataFrame, weights: dict[str, float], index_col: str = "_index", score: str = "_score") -> DataFrame:
+    """Multiply scores by a per-source-table weight (1 when the table is not listed)."""
+    m = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
+    return df.withColumn(score, F.col(score) * F.coalesce(m[F.col(index_col)], F.lit(1.0)))

@@ -146,3 +146,25 @@ def contains_phrase(terms: Column, phrase: list[str]) -> Column:
         return F.lit(False)
     joined = F.concat(F.lit(" "), F.array_join(terms, " "), F.lit(" "))
     return F.coalesce(F.instr(joined, " " + " ".join(phrase) + " ") > 0, F.lit(False))
+
+
+def match_bool_prefix(terms_col: Column, query: str) -> Column:
+    """Every query term but the last is a term of the field, and the last is a prefix of one."""
+    q = analyze(query)
+    if not q:
+        return F.lit(False)
+    cond = F.lit(True)
+    for t in q[:-1]:
+        cond = cond & F.array_contains(terms_col, t)
+    return cond & F.exists(terms_col, lambda x: x.startswith(q[-1]))
+
+
+def common_terms_search(tokens: DataFrame, id_col: str, query: str, cutoff: float = 0.01) -> DataFrame:
+    """Rare query terms (df below ``cutoff`` of the corpus) select documents; frequent ones only add score."""
+    stats = field_stats(tokens)
+    qterms = sorted(set(analyze(query)))
+    parts = bm25_parts(matched_terms(tokens, id_col, qterms), stats)
+    parts = parts.withColumn("_rare", F.col("df") < F.col("n") * F.lit(cutoff))
+    per = parts.groupBy(id_col).agg(F.sum("contribution").alias("score"), F.max(F.col("_rare").cast("int")).alias("_has_rare"))
+    any_rare = parts.filter("_rare").limit(1).count() > 0
+    return (per.filter(F.col("_has_rare") == 1) if any_rare else per).drop("_has_rare")

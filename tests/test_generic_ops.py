@@ -82,3 +82,25 @@ def test_histogram_and_composite(spark):
     page1 = [r["k"] for r in b.composite(df, [("k", F.col("k"))], [], None, 2).collect()]
     page2 = [r["k"] for r in b.composite(df, [("k", F.col("k"))], [], ("a",), 2).collect()]
     assert page1 == [None, "a"] and page2 == ["b"]
+
+
+def test_enrich_match_and_boost(spark):
+    from quarry.operators.joins import enrich_match, indices_boost
+
+    docs = spark.createDataFrame([(1, "de"), (2, "fr"), (3, "xx")], "id int, cc string")
+    lookup = spark.createDataFrame([("de", "Germany", 1), ("fr", "France", 2), ("fr", "Gaul", 1)], "code string, name string, rank int")
+    one = {r["id"]: r["country"] for r in enrich_match(docs, lookup, "cc", "code", "country", order=[F.col("rank")]).collect()}
+    assert one[1]["name"] == "Germany" and one[2]["name"] == "Gaul" and one[3] is None
+    many = {r["id"]: r["c"] for r in enrich_match(docs, lookup, "cc", "code", "c", max_matches=2, order=[F.col("rank")]).collect()}
+    assert [x["name"] for x in many[2]] == ["Gaul", "France"]
+    hits = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "_index string, _score double")
+    assert sorted(r["_score"] for r in indices_boost(hits, {"a": 2.0}).collect()) == [1.0, 2.0]
+
+
+def test_match_bool_prefix(spark):
+    from quarry.operators.search import match_bool_prefix
+    from quarry.functions.text import terms
+
+    df = spark.createDataFrame([("quick brown fox",), ("quick fox",), ("brown fox",)], "t string")
+    got = [r[0] for r in df.filter(match_bool_prefix(terms("t"), "quick bro")).collect()]
+    assert got == ["quick brown fox"]
