@@ -181,3 +181,43 @@ def extreme_buckets(df: DataFrame, keys: list[str], bucket: str, value: str, mod
     best = df.groupBy(*keys).agg(agg.alias("_v"))
     hits = df.join(best, keys).filter(F.col(value) == F.col("_v"))
     return hits.groupBy(*keys).agg(F.first("_v").alias("value"), F.array_sort(F.collect_list(bucket)).alias("keys"))
+
+
+def scripted_metric(df: DataFrame, by: list[str], init, map_, combine, reduce_, schema: str) -> DataFrame:
+    """A user aggregate in four phases, as in a scripted metric.
+
+    Map: every Arrow batch of every partition is folded, per group, into a
+    partial state (``init()`` then ``map_(state, pdf)``); each task emits one
+    pickled partial per group it saw. Combine and reduce: per group, the partials
+    (at most one per task, never the raw rows) are merged with ``combine(states)``
+    and turned into output values with ``reduce_(state)``, a dict matching ``schema``.
+    """
+    import pickle
+
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    keys = list(by)
+    key_types = df.select(*keys).schema
+
+    def partials(batches):
+        states = {}
+        for pdf in batches:
+            for k, part in pdf.groupby(keys, dropna=False, sort=False):
+                k = k if isinstance(k, tuple) else (k,)
+                states[k] = map_(states.get(k, init()), part)
+        if states:
+            rows = [dict(zip(keys, k), _state=pickle.dumps(st)) for k, st in states.items()]
+            yield pd.DataFrame(rows)
+
+    part_schema = T.StructType(list(key_types.fields) + [T.StructField("_state", T.BinaryType())])
+    parts = df.mapInPandas(partials, part_schema)
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = combine([pickle.loads(b) for b in pdf["_state"]])
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(reduce_(merged))
+        return pd.DataFrame([row])
+
+    full = ", ".join([f"{k} {t}" for k, t in df.select(*keys).dtypes] + [schema])
+    return parts.groupBy(*keys).applyInPandas(finish, full)

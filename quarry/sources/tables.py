@@ -39,3 +39,19 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def bulk_load(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Load JSON documents with a declared schema: (documents, rejects with the raw line).
+
+    Malformed lines never fail the load; they land in the rejects frame.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+
+    st = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    full = StructType(list(st.fields) + [StructField("_corrupt", StringType())])
+    df = spark.read.schema(full).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").json(path)
+    df = df.cache()
+    good = df.filter(F.col("_corrupt").isNull()).drop("_corrupt")
+    bad = df.filter(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("raw"))
+    return good, bad

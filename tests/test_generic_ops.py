@@ -104,3 +104,29 @@ def test_match_bool_prefix(spark):
     df = spark.createDataFrame([("quick brown fox",), ("quick fox",), ("brown fox",)], "t string")
     got = [r[0] for r in df.filter(match_bool_prefix(terms("t"), "quick bro")).collect()]
     assert got == ["quick brown fox"]
+
+
+def test_bulk_load_keeps_malformed_lines(spark, tmp_path):
+    from quarry.sources.tables import bulk_load
+
+    path = tmp_path / "docs.json"
+    # Made-up documents, one deliberately broken.
+    path.write_text('{"id": 1, "foo": "bar"}\n{"id": 2, "foo": "baz"}\n{"id": 3, "foo": \n')
+    good, bad = bulk_load(spark, str(path), "id long, foo string")
+    assert sorted(r["id"] for r in good.collect()) == [1, 2]
+    assert bad.count() == 1
+
+
+def test_scripted_metric_profit(spark):
+    rows = [("a", "sale", 80.0), ("a", "cost", 10.0), ("a", "sale", 130.0), ("b", "cost", 30.0)]
+    # Spread every group over several partitions so partial states must be combined.
+    df = spark.createDataFrame(rows, "g string, type string, amount double").repartition(4)
+    out = b.scripted_metric(
+        df, ["g"],
+        init=lambda: {"tx": []},
+        map_=lambda st, pdf: {"tx": st["tx"] + [a if t == "sale" else -a for t, a in zip(pdf["type"], pdf["amount"])]},
+        combine=lambda states: {"tx": [x for s in states for x in s["tx"]]},
+        reduce_=lambda st: {"profit": float(sum(st["tx"]))},
+        schema="profit double",
+    )
+    assert {r["g"]: r["profit"] for r in out.collect()} == {"a": 200.0, "b": -30.0}
