@@ -6,6 +6,8 @@ equal hashes in every task and every run; different ones collide with a chance o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,45 +45,56 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _run_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of one run of texts and the number of words before each text."""
-    size = len(data)
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values = table[data]
-    inside = values != 0
-    cut = np.zeros(size + 1, bool)
-    cut[offsets] = True
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1] | cut[1:size]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | cut[1:size]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(values * up[:size], out=sums[1:])
-    return mixed((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts in order, and the offsets of each text's words (null: none)."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts and the offsets of each text (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    column = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    column = pc.fill_null(texts.cast(pa.large_string()), "")
     buffers = column.buffers()
-    offsets = np.frombuffer(buffers[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(column) or buffers[2] is None:
-        return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
-    data = np.frombuffer(buffers[2], np.uint8)
-    tables = _byte_values(), *_powers(max(_RUN_BYTES, int(np.diff(offsets).max())) + 1)
-    hashes, counts, first = [], [np.zeros(1, np.int64)], 0
-    while first < len(column):
+        return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
+    offsets = np.frombuffer(buffers[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(buffers[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def span_hashes(
+    data: np.ndarray, offsets: np.ndarray, table: np.ndarray, spans: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and starts of spans of bytes, and how many spans lie before each text.
+
+    ``table`` gives each byte its value; ``spans`` finds the starts and stops of the spans in some
+    whole texts, given their bytes and offsets.
+    """
+    up, down = _powers(max(_RUN_BYTES, int(np.diff(offsets).max(initial=0))) + 1)
+    hashes, places, counts, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _RUN_BYTES, "right")) - 1)
-        last = min(last, len(column))
-        found, before = _run_words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], *tables)
-        hashes.append(found)
-        counts.append(before[1:] + counts[-1][-1])
+        part, own = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        starts, stops = spans(part, own) if len(part) else (places[0], places[0])
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(table[part] * up[: len(part)], out=sums[1:])
+        hashes.append(mixed((sums[stops] - sums[starts]) * down[starts]))
+        places.append(starts + offsets[first])
+        counts.append(np.searchsorted(starts, own[1:]) + counts[-1][-1])
         first = last
-    return np.concatenate(hashes), np.concatenate(counts)
+    return np.concatenate(hashes), np.concatenate(places), np.concatenate(counts)
+
+
+def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = (_byte_values() != 0)[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1] | cut[1:-1]
+    ends[:-1] &= ~inside[1:] | cut[1:-1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the texts in order, and the offsets of each text's words (null: none)."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    hashes, _, counts = span_hashes(data, offsets, _byte_values(), _word_spans)
+    return hashes, counts
 
 
 def ngram_hashes(texts: pa.Array, n: int = NGRAM, whole_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
