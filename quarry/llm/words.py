@@ -97,6 +97,25 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, counts
 
 
+def prefix_hashes(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, the hash of the word and of its first bytes for each of the lengths.
+
+    Returns them word by word with the offsets of each text's hashes. A word that is not longer than
+    a length has its own hash there.
+    """
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    found = []
+    for length in (None, *lengths):
+
+        def spans(part: np.ndarray, own: np.ndarray, length: int | None = length) -> tuple[np.ndarray, np.ndarray]:
+            starts, stops = _word_spans(part, own)
+            return starts, stops if length is None else np.minimum(stops, starts + length)
+
+        hashes, _, counts = span_hashes(data, offsets, _byte_values(), spans)
+        found.append(hashes)
+    return np.stack(found, axis=1).ravel(), counts * len(found)
+
+
 def ngram_hashes(texts: pa.Array, n: int = NGRAM, whole_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word n-gram of each text in order, and the offsets of each text's n-grams.
 
