@@ -37,7 +37,7 @@ def _byte_values() -> np.ndarray:
     return np.where(in_word, values, np.uint64(0))
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
     up, down = np.full(size, _BASE, np.uint64), np.full(size, inverse, np.uint64)
@@ -65,7 +65,7 @@ def span_hashes(
     ``table`` gives each byte its value; ``spans`` finds the starts and stops of the spans in some
     whole texts, given their bytes and offsets.
     """
-    up, down = _powers(max(_RUN_BYTES, int(np.diff(offsets).max(initial=0))) + 1)
+    up, down = powers(max(_RUN_BYTES, int(np.diff(offsets).max(initial=0))) + 1)
     hashes, places, counts, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _RUN_BYTES, "right")) - 1)
