@@ -22,9 +22,9 @@ NEAREST = 20
 #: Neighbours that each node keeps.
 DEGREE = 24
 TABLES = 4
-ROUNDS = 3
+ROUNDS = 4
 #: Best nodes of a query that are walked to; a search ends when all of them have been visited.
-BEAM = 32
+BEAM = 256
 #: Expected nodes of a starting bucket, and most nodes that are compared with each other at once.
 BUCKET, GROUP = 64, 256
 #: Neighbours that a node can gain from one group.
