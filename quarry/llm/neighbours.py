@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from quarry.llm.storage import stored
 
@@ -119,7 +120,7 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS
     return graph
 
 
-@F.arrow_udf("float")
+@F.arrow_udf(FloatType())
 def _nearness(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array((_matrix(one) * _matrix(other)).sum(axis=1) if len(one) else [], pa.float32())
 
