@@ -98,7 +98,7 @@ def wildcard(field, pattern: str) -> Column:
 
 def regexp(field, pattern: str) -> Column:
     """The whole term matches the regular expression."""
-    return _c(field).rlike(f"^(?:{pattern})$")
+    return _c(field).rlike(rf"^(?:{pattern})\z")
 
 
 def must_not(cond: Column) -> Column:

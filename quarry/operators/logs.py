@@ -21,11 +21,11 @@ from quarry.functions.net import ipv4_number, ipv6_prefix48
 
 COMBINED_LINE = (
     r'^(\S+) - (\S+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '
-    r'"([A-Z]+) (\S+) HTTP/1\.1" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)" (\d+(?:\.\d+)?)$'
+    r'"([A-Z]+) (\S+) HTTP/1\.1" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)" (\d+(?:\.\d+)?)\z'
 )
 EDGE_LINE = (
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})([+-])(\d{2}):(\d{2}) (\S+) ([A-Z]+) (\S+) "
-    r"(\d{3}) (\d+|-) (\d+)ms$"
+    r"(\d{3}) (\d+|-) (\d+)ms\z"
 )
 
 # English month abbreviations of the combined layout.
@@ -54,7 +54,9 @@ def parse_lines(lines: DataFrame, message: str = "message") -> DataFrame:
     sep = "\u0001"
     cg = F.split(F.regexp_replace(msg, COMBINED_LINE, sep.join(f"${i}" for i in range(1, 19))), sep)
     eg = F.split(F.regexp_replace(msg, EDGE_LINE, sep.join(f"${i}" for i in range(1, 16))), sep)
-    staged = lines.withColumns({"_cg": F.when(msg.rlike(COMBINED_LINE), cg), "_eg": F.when(msg.rlike(EDGE_LINE), eg)})
+    # a generator keeps later filters above it, which would otherwise repeat the matching for each use of a field
+    groups = F.struct(F.when(msg.rlike(COMBINED_LINE), cg).alias("_cg"), F.when(msg.rlike(EDGE_LINE), eg).alias("_eg"))
+    staged = lines.select("*", F.inline(F.array(groups)))
     c, e = F.col("_cg"), F.col("_eg")
     is_c = c.isNotNull()
 

@@ -53,7 +53,8 @@ def rename(df: DataFrame, field: str, target: str) -> DataFrame:
 
 def append(df: DataFrame, field: str, values: list) -> DataFrame:
     c = F.col(field)
-    arr = c if dict(df.dtypes)[field].startswith("array") else F.when(c.isNull(), F.array()).otherwise(F.array(c))
+    kind = dict(df.dtypes)[field]
+    arr = F.coalesce(c, F.array().cast(kind)) if kind.startswith("array") else F.when(c.isNull(), F.array()).otherwise(F.array(c))
     return df.withColumn(field, F.concat(arr, F.array(*[F.lit(v) for v in values])))
 
 
@@ -90,7 +91,10 @@ def gsub(df: DataFrame, field: str, pattern: str, replacement: str) -> DataFrame
 
 
 def split(df: DataFrame, field: str, separator: str, preserve_trailing: bool = False) -> DataFrame:
-    parts = F.split(F.col(field), separator, -1 if preserve_trailing else 0)
+    parts = F.split(F.col(field), separator, -1)
+    if not preserve_trailing:
+        filled = F.array_max(F.transform(parts, lambda part, i: F.when(part != "", i + 1).otherwise(0)))
+        parts = F.slice(parts, F.lit(1), filled)
     return df.withColumn(field, parts)
 
 
