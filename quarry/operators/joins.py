@@ -1,24 +1,10 @@
-"""Join helpers: size-checked broadcast, enrichment by key, range and geo joins."""
+"""Join helpers: enrichment by key, range and geo joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Beyond the limit the frame is returned as is and Spark plans a shuffle join.
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for a lookup.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def multi_get(ids: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Fetch rows of ``table`` by the ids in ``ids[key]``; ``found`` says whether each exists."""
     hit = table.withColumn("_found", F.lit(True))

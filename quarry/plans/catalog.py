@@ -25,6 +25,11 @@ def listings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "listings")
 
 
+def mean_price(price: str):
+    """Mean of exact decimals as a double, without the rounding of a decimal average."""
+    return F.sum(price).cast("double") / F.count(price)
+
+
 def top_category(col: str = "category_path"):
     return F.split(F.col(col), "/", 2)[0]
 
@@ -60,7 +65,7 @@ def top_brands_per_category(spark: SparkSession, base: str, size: int = 5) -> Da
     lst = listings(spark, base).select(top_category().alias("category"), clean_key("brand").alias("brand"), "price")
     cat_counts = lst.groupBy("category").agg(F.count(F.lit(1)).alias("category_count"))
     per = lst.filter(F.col("brand").isNotNull()).groupBy("category", "brand").agg(
-        F.count(F.lit(1)).alias("doc_count"), F.avg("price").cast("double").alias("avg_price")
+        F.count(F.lit(1)).alias("doc_count"), mean_price("price").alias("avg_price")
     )
     w = Window.partitionBy("category").orderBy(F.col("doc_count").desc(), F.col("brand").asc())
     top = per.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= size).drop("_r")
@@ -198,7 +203,7 @@ def category_path_rollup(spark: SparkSession, base: str) -> DataFrame:
     prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
     p = listings(spark, base).select("price", F.explode(prefixes).alias("path"))
     return p.groupBy("path").agg(
-        F.count(F.lit(1)).alias("doc_count"), F.avg("price").cast("double").alias("avg_price")
+        F.count(F.lit(1)).alias("doc_count"), mean_price("price").alias("avg_price")
     ).select("path", F.size(F.split("path", "/")).alias("depth"), "doc_count", "avg_price")
 
 
@@ -241,7 +246,7 @@ def offer_stats_nested(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("offers"),
         F.count_if(F.coalesce(F.col("o.in_stock"), F.lit(False))).alias("in_stock_offers"),
         F.min("o.price").alias("min_price"),
-        F.avg("o.price").cast("double").alias("avg_price"),
+        mean_price("o.price").alias("avg_price"),
         F.count_distinct("listing_id").alias("listings"),
     )
 
@@ -271,18 +276,16 @@ def brand_sql_report(spark: SparkSession, base: str, min_rows: int = 5) -> DataF
     """GROUP BY brand, lang with HAVING and ordering by an aggregate, as SQL."""
     view = "catalog_listings_report"
     listings(spark, base).createOrReplaceTempView(view)
-    return spark.sql(
+    report = spark.sql(
         f"""
-        SELECT brand, lang, n, avg_price, max_rating,
-               CAST(row_number() OVER (ORDER BY avg_price DESC NULLS FIRST, brand ASC NULLS LAST, lang ASC NULLS LAST) AS INT) AS position
-        FROM (
-            SELECT brand, lang, COUNT(*) AS n, CAST(AVG(price) AS DOUBLE) AS avg_price, MAX(rating) AS max_rating
-            FROM {view}
-            GROUP BY brand, lang
-            HAVING COUNT(*) >= {int(min_rows)}
-        )
+        SELECT brand, lang, COUNT(*) AS n, CAST(SUM(price) AS DOUBLE) / COUNT(price) AS avg_price, MAX(rating) AS max_rating
+        FROM {view}
+        GROUP BY brand, lang
+        HAVING COUNT(*) >= {int(min_rows)}
         """
     )
+    order = [F.col("avg_price").desc_nulls_first(), F.col("brand").asc_nulls_last(), F.col("lang").asc_nulls_last()]
+    return global_position(report, order).withColumn("position", F.col("position").cast("int"))
 
 
 def keyset_paged_listings(spark: SparkSession, base: str, page_size: int = 500) -> DataFrame:

@@ -37,7 +37,9 @@ def listing_geotile_grid(spark: SparkSession, base: str, zoom: int = 6) -> DataF
 
 
 def _cell(lat: Column, lon: Column) -> tuple[Column, Column]:
-    return F.floor(lat / CELL_DEG).cast("int"), F.floor(lon / CELL_DEG).cast("int")
+    half = int(round(180 / CELL_DEG))
+    east = F.floor(lon / CELL_DEG).cast("int")
+    return F.floor(lat / CELL_DEG).cast("int"), F.when(east >= half, east - 2 * half).otherwise(east)
 
 
 def _lon_cells(west: Column, east: Column) -> Column:

@@ -15,6 +15,7 @@ from quarry.functions.geo import haversine
 from quarry.functions.net import ipv4_number
 from quarry.operators.aggs import attach_totals, first_bucket_running_distinct, gap_fill, materialize, median_and_mad, shannon_entropy
 from quarry.operators.logs import classify_agents, enrich_networks, parse_lines, structure_access_logs
+from quarry.operators.sorts import global_position
 from quarry.session import use_utc
 from quarry.sources.tables import read_table, write_snapshot
 
@@ -133,8 +134,7 @@ def composite_paging(spark: SparkSession, base: str, page_size: int = 100) -> Da
         (F.floor(F.col("status") / 100) * 100).cast("int").alias("status_class"),
     ).agg(F.count(F.lit(1)).alias("requests"), F.avg("response_ms").alias("avg_response_ms"))
     order = [F.col(c).asc_nulls_first() for c in ("service", "day", "status_class")]
-    w = Window.orderBy(*order)
-    return groups.withColumn("page", (F.floor((F.row_number().over(w) - 1) / page_size) + 1).cast("int")).select(
+    return global_position(groups, order).withColumn("page", (F.floor((F.col("position") - 1) / page_size) + 1).cast("int")).select(
         "page", "service", "day", "status_class", "requests", "avg_response_ms"
     )
 
@@ -434,15 +434,25 @@ def unusual_url_information(spark: SparkSession, base: str, min_history: int = 3
 
 def error_rate_alerts(requests: DataFrame, min_errors: int = 10, min_ratio: float = 0.2,
                       throttle_minutes: int = 30) -> DataFrame:
-    """Throttled 5xx-burst alerts over 5-minute windows per host (batch form).
+    """Throttled 5xx-burst alerts over 5-minute windows per host (batch form)."""
+    return throttled_alerts(materialize(error_windows(requests)), min_errors, min_ratio, throttle_minutes)
+
+
+def error_windows(requests: DataFrame) -> DataFrame:
+    """Requests and server errors per host and 5-minute window."""
+    start = F.window("event_ts", "5 minutes")["start"].cast("timestamp_ntz").alias("window_start")
+    return requests.groupBy("host", start).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors")
+    )
+
+
+def throttled_alerts(windows: DataFrame, min_errors: int = 10, min_ratio: float = 0.2, throttle_minutes: int = 30) -> DataFrame:
+    """Alerts on the windows with too many errors, one per host and throttle period.
 
     The throttle is sequential only within a burst of candidates closer than the
     throttle period; each burst's sorted window starts are folded in one pass.
     """
-    win = requests.groupBy("host", F.window("event_ts", "5 minutes")["start"].cast("timestamp_ntz").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors")
-    )
-    win = materialize(win.withColumn("error_ratio", F.col("errors") / F.col("requests")))
+    win = windows.withColumn("error_ratio", F.col("errors") / F.col("requests"))
     cand = win.filter((F.col("errors") >= min_errors) & (F.col("error_ratio") > min_ratio))
     gap = F.expr(f"INTERVAL {throttle_minutes} MINUTES")
     # A candidate at least the throttle period after the previous candidate always

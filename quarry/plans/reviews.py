@@ -134,12 +134,12 @@ def top_reviews_per_listing(spark: SparkSession, base: str, size: int = 3) -> Da
     return top.join(totals, "listing_id").select("listing_id", "rank", "review_id", "helpful_votes", "reviews_total")
 
 
-def review_thread_depth(spark: SparkSession, base: str, max_rounds: int = 40) -> DataFrame:
+def review_thread_depth(spark: SparkSession, base: str) -> DataFrame:
     """Root review and depth of every review by pointer jumping over reply links.
 
     Each round doubles the distance covered, so a thread of depth d resolves in
-    about log2(d) joins; reviews whose chain never reaches a root (cycles) stay
-    unresolved and get null. Each round's state is checkpointed.
+    about log2(d) joins. A round that resolves no further review leaves only those
+    whose chain never reaches a root (cycles); they get null. Each round's state is checkpointed.
     """
     shared_dir(spark)
     r = reviews(spark, base).select("review_id", "listing_id", "reply_to")
@@ -150,12 +150,11 @@ def review_thread_depth(spark: SparkSession, base: str, max_rounds: int = 40) ->
     state = nodes.select(
         "review_id",
         F.coalesce("parent", "review_id").alias("ptr"),
-        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
-    for _ in range(max_rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
+    before, unresolved = None, state.filter(~F.col("done")).count()
+    while unresolved and unresolved != before:
         nxt = state.select(F.col("review_id").alias("ptr"), F.col("ptr").alias("_p2"), F.col("dist").alias("_d2"), F.col("done").alias("_done2"))
         stepped = state.join(nxt, "ptr", "left")
         state = stepped.select(
@@ -164,6 +163,7 @@ def review_thread_depth(spark: SparkSession, base: str, max_rounds: int = 40) ->
             F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_d2")).alias("dist"),
             (F.col("done") | F.col("_done2")).alias("done"),
         ).checkpoint()
+        before, unresolved = unresolved, state.filter(~F.col("done")).count()
     roots = state.select(
         "review_id",
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),

@@ -20,11 +20,15 @@ from quarry.sources.tables import read_table
 DIMS = 32
 
 
-def usable_vectors(spark: SparkSession, base: str, dims: int = DIMS) -> DataFrame:
-    """Listings with a complete ``dims``-number embedding of non-zero norm."""
+def complete_vectors(spark: SparkSession, base: str, dims: int = DIMS) -> DataFrame:
+    """Listings with a complete ``dims``-number embedding."""
     lst = read_table(spark, base, "listings").select("listing_id", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
-    ok = (F.size("v") == dims) & F.forall("v", lambda x: x.isNotNull()) & (F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x) > 0)
-    return lst.filter(F.col("v").isNotNull() & ok)
+    return lst.filter(F.col("v").isNotNull() & (F.size("v") == dims) & F.forall("v", lambda x: x.isNotNull()))
+
+
+def usable_vectors(spark: SparkSession, base: str, dims: int = DIMS) -> DataFrame:
+    """Complete embeddings that have a direction: cosine similarity needs a norm above zero."""
+    return complete_vectors(spark, base, dims).filter(F.exists("v", lambda x: x != 0))
 
 
 _HIT = T.StructType([
@@ -103,7 +107,10 @@ def knn_distances(vectors: DataFrame, k: int = 5, max_pivots: int = 1024, chunk:
                 continue
             ids = pdf["listing_id"].to_numpy(dtype=np.int64)
             m = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            d = np.sqrt(np.maximum(((m[:, None, :] - piv[None, :, :]) ** 2).sum(axis=2), 0.0))
+            squares = (m * m).sum(axis=1)[:, None] + (piv * piv).sum(axis=1)[None, :]
+            d = np.sqrt(np.maximum(squares - 2.0 * (m @ piv.T), 0.0))
+            # The bound allows for the rounding of squares that cancel.
+            slack = 1e-6 * np.sqrt(squares.max())
             home = d.argmin(axis=1)
             masked = np.where(ids[:, None] == piv_ids[None, :], np.inf, d)
             u = np.sort(masked, axis=1)[:, min(k, masked.shape[1]) - 1]
@@ -112,7 +119,7 @@ def knn_distances(vectors: DataFrame, k: int = 5, max_pivots: int = 1024, chunk:
             for i in range(len(ids)):
                 vi = m[i].tolist()
                 cells.append(int(home[i])), roles.append("m"), out_ids.append(int(ids[i])), vecs.append(vi)
-                for c in np.nonzero(lower[i] <= u[i])[0]:
+                for c in np.nonzero(lower[i] <= u[i] + slack)[0]:
                     cells.append(int(c)), roles.append("q"), out_ids.append(int(ids[i])), vecs.append(vi)
             yield pd.DataFrame({"cell": cells, "role": roles, "listing_id": out_ids, "v": vecs})
 
@@ -157,7 +164,7 @@ def listing_embedding_outliers(spark: SparkSession, base: str, k: int = 5, share
     from quarry.session import shared_dir
 
     shared_dir(spark)
-    vec = usable_vectors(spark, base).checkpoint()
+    vec = complete_vectors(spark, base).checkpoint()
     scored = knn_distances(vec, k).checkpoint()
     n_out = int(np.ceil(scored.count() * share))
     pos = global_position(scored, [F.col("knn_distance").desc(), F.col("listing_id").asc()], "_pos")

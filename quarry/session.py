@@ -36,7 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set, as in a local test session, a fresh folder is created and set.
+    neither is set in a local session, a fresh folder is created and set; on a cluster
+    that is an error.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -44,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="quarry-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -1,109 +1,57 @@
 """Streaming error-rate watch with throttled alerts.
 
-Parsed requests are counted per host in 5-minute event-time windows with a
-watermark longer than the worst arrival delay, so every window is emitted once,
-complete, when the watermark passes it (append mode). Each micro-batch throttles
-its newly closed candidate windows against the persisted last-fired time per
-host and appends the alerts. State and alerts are written to folders named after
-the batch id; a batch replayed after a restart finds its alerts complete and
-skips, and otherwise recomputes from the state of earlier batches only.
+Requests and errors are counted per host in 5-minute event-time windows. Every micro-batch adds its
+counts to the window table and then rewrites the alerts table from it, so the newest window can fire
+at once, and lines that arrive late correct alerts that they overturn. The window table has one row
+per host and window, however many requests there are. Each batch writes new version folders; one
+replayed after a restart skips what it had completed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.logs import parse_lines
-from quarry.session import list_children, path_exists, use_utc
+from quarry.plans.requests import error_windows, throttled_alerts
+from quarry.session import fresh_dir, use_utc
+from quarry.streaming.copies import attempt_folder, batch_tag, complete_folders, without_copies
 from quarry.streaming.ingest import log_stream
-
-LATENESS = "6 hours 10 minutes"
-THROTTLE = dt.timedelta(minutes=30)
-MIN_ERRORS, MIN_RATIO = 10, 0.2
-
-_ALERT = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("requests", T.LongType()), T.StructField("errors", T.LongType()),
-    T.StructField("error_ratio", T.DoubleType()), T.StructField("kind", T.StringType()),
-])
-
-
-def _complete(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    names = [d for d in list_children(spark, folder) if d.startswith(prefix)]
-    return sorted(d for d in names if path_exists(spark, os.path.join(folder, d, "_SUCCESS")))
-
-
-def _throttle(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows of one host: its last fired time (kind 'state') and candidate windows."""
-    last = pdf.loc[pdf["kind"] == "state", "window_start"].max()
-    out = []
-    for r in pdf[pdf["kind"] == "cand"].sort_values("window_start").itertuples(index=False):
-        if pd.isna(last) or r.window_start - last >= THROTTLE:
-            out.append((r.host, r.window_start, r.requests, r.errors, r.error_ratio, "alert"))
-            last = r.window_start
-    if not pd.isna(last):
-        out.append((pdf["host"].iloc[0], last, None, None, None, "state"))
-    return pd.DataFrame(out, columns=[f.name for f in _ALERT.fields])
+from quarry.streaming.summary import current_state
 
 
 def run_error_watch(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
                     max_files: int | None = None) -> str:
     """Process every available log file; returns the alerts folder."""
     use_utc(spark)
-    raw = log_stream(spark, source_dir, glob, max_files)
-    parsed = parse_lines(raw.select("log_id", "received_at", "host", "message")).filter(F.col("_reject").isNull())
-    # Copies are identical lines, so they share the event time: one event-time
-    # watermark bounds both the de-duplication state and the window state.
-    ev = parsed.withColumn("_t", F.col("event_ts").cast("timestamp")).withWatermark("_t", LATENESS)
-    ev = ev.dropDuplicates(["log_id", "_t"])
-    win = ev.groupBy("host", F.window("_t", "5 minutes")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors")
-    )
-    win = win.select("host", F.col("window.start").alias("window_start"), "requests", "errors").withColumn(
-        "error_ratio", F.col("errors") / F.col("requests")
-    )
-    cand = win.filter((F.col("errors") >= MIN_ERRORS) & (F.col("error_ratio") > MIN_RATIO))
-    alerts_dir, state_dir = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "state")
+    alerts_dir, windows_dir = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "windows")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        tag = f"batch={batch_id:012d}"
-        if _complete(sess, alerts_dir, tag):
+        if complete_folders(sess, alerts_dir, batch_tag(batch_id)):
             return
-        earlier = [v for v in _complete(sess, state_dir, "v=") if v < f"v={batch_id:012d}"]
-        rows = batch.withColumn("kind", F.lit("cand"))
+        lines = without_copies(batch, batch_id, os.path.join(out_dir, "_ids"), "log_id", "received_at")
+        parsed = parse_lines(lines.select("log_id", "received_at", "host", "message")).filter(F.col("_reject").isNull())
+        counts = error_windows(parsed)
+        earlier = [d for d in complete_folders(sess, windows_dir) if d < batch_tag(batch_id)]
         if earlier:
-            prev = sess.read.parquet(os.path.join(state_dir, earlier[-1])).withColumn("kind", F.lit("state"))
-            rows = rows.unionByName(prev, allowMissingColumns=True)
-        res = rows.groupBy("host").applyInPandas(_throttle, _ALERT).cache()
-        if earlier:
-            carried = sess.read.parquet(os.path.join(state_dir, earlier[-1]))
-            fresh = res.filter(F.col("kind") == "state").select("host", "window_start")
-            state = carried.join(fresh, "host", "left_anti").unionByName(fresh)
-        else:
-            state = res.filter(F.col("kind") == "state").select("host", "window_start")
-        suffix = uuid.uuid4().hex[:8]
-        state.write.parquet(os.path.join(state_dir, f"v={batch_id:012d}-{suffix}"))
-        res.filter(F.col("kind") == "alert").drop("kind").write.parquet(os.path.join(alerts_dir, f"{tag}-{suffix}"))
-        res.unpersist()
-
-    q = (
-        cand.writeStream.outputMode("append").foreachBatch(on_batch)
+            counts = counts.unionByName(sess.read.parquet(os.path.join(windows_dir, earlier[-1])))
+            counts = counts.groupBy("host", "window_start").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+        path = attempt_folder(windows_dir, batch_id)
+        counts.write.parquet(path)
+        throttled_alerts(sess.read.parquet(path)).write.parquet(attempt_folder(alerts_dir, batch_id))
+
+    query = (
+        log_stream(spark, source_dir, glob, max_files).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).trigger(availableNow=True).start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
     return alerts_dir
 
 
-def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame | None:
-    done = _complete(spark, alerts_dir, "batch=")
-    if not done:
-        return None
-    return spark.read.parquet(*[os.path.join(alerts_dir, d) for d in done])
+def error_rate_watch_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts table after streaming every shipped log file."""
+    alerts_dir = run_error_watch(spark, base, fresh_dir(spark, "error-watch"), glob="access_logs.parquet")
+    return current_state(spark, alerts_dir)

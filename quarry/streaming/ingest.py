@@ -1,11 +1,10 @@
 """Continuous log ingest with Structured Streaming.
 
 Shipped log files are read as a file stream with a declared schema. Repeated
-shipments are dropped with streaming de-duplication bounded by a watermark on the
-arrival time (a copy is an identical row, so it carries the same arrival time).
-Each line is parsed and enriched exactly like the batch ingest; parsed requests
-and quarantined lines go to two day-partitioned file sinks whose commit logs make
-the output exactly-once across stops and restarts.
+shipments are dropped by comparing each micro-batch with the ids taken before, so
+lines count however late they arrive. Each line is parsed and enriched exactly
+like the batch ingest; parsed requests and quarantined lines go to two tables with
+a folder per batch. A batch replayed after a restart skips what it had completed.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 from quarry.operators.logs import REQUEST_COLUMNS, classify_agents, enrich_networks, parse_lines
 from quarry.session import fresh_dir, use_utc
 from quarry.sources.tables import read_table
+from quarry.streaming.copies import attempt_folder, batch_tag, complete_folders, without_copies
 
 # Declared schema of shipped log lines.
 RAW_LOG_SCHEMA = T.StructType([
@@ -31,9 +31,6 @@ RAW_LOG_SCHEMA = T.StructType([
     T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
 ])
 
-# How far behind the newest arrival a repeated shipment may still show up.
-COPY_DELAY = "6 hours"
-
 
 def log_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RAW_LOG_SCHEMA)
@@ -44,11 +41,9 @@ def log_stream(spark: SparkSession, source_dir: str, glob: str | None = None, ma
     return reader.parquet(source_dir)
 
 
-def ingest_stream(raw: DataFrame, blocks: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(requests, rejects) streams from a raw line stream."""
-    lines = raw.select("log_id", F.col("received_at").cast("timestamp").alias("_arrival"), "received_at", "host", "message")
-    lines = lines.withWatermark("_arrival", COPY_DELAY).dropDuplicates(["log_id", "_arrival"]).drop("_arrival")
-    parsed = parse_lines(lines)
+def ingest_lines(lines: DataFrame, blocks: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(requests, rejects) of distinct raw lines, each with its day."""
+    parsed = parse_lines(lines.select("log_id", "received_at", "host", "message"))
     rejects = parsed.filter(F.col("_reject").isNotNull()).select(
         "log_id", "host", "received_at", "message", F.col("_reject").alias("reason")
     )
@@ -59,28 +54,39 @@ def ingest_stream(raw: DataFrame, blocks: DataFrame, rules: DataFrame) -> tuple[
 
 def run_live_ingest(spark: SparkSession, source_dir: str, lookup_base: str, out_dir: str, glob: str | None = None,
                     max_files: int | None = None) -> dict[str, str]:
-    """Run the ingest over every file available now; re-running resumes from the checkpoints."""
+    """Run the ingest over every file available now; re-running resumes from the checkpoint."""
     use_utc(spark)
-    raw = log_stream(spark, source_dir, glob, max_files)
-    good, rejects = ingest_stream(raw, read_table(spark, lookup_base, "ip_blocks"), read_table(spark, lookup_base, "agent_rules"))
     paths = {"requests": os.path.join(out_dir, "requests"), "rejects": os.path.join(out_dir, "rejects")}
-    queries = []
-    for name, df in (("requests", good), ("rejects", rejects)):
-        q = (
-            df.writeStream.format("parquet").outputMode("append").partitionBy("day")
-            .option("path", paths[name]).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
-            .trigger(availableNow=True).start()
-        )
-        queries.append(q)
-    for q in queries:
-        q.awaitTermination()
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sess = batch.sparkSession
+        open_tables = [n for n, p in paths.items() if not any(d.startswith(batch_tag(batch_id)) for d in complete_folders(sess, p))]
+        if not open_tables:
+            return
+        lines = without_copies(batch, batch_id, os.path.join(out_dir, "_ids"), "log_id", "received_at")
+        good, rejects = ingest_lines(lines, read_table(sess, lookup_base, "ip_blocks"), read_table(sess, lookup_base, "agent_rules"))
+        for name, rows in (("requests", good), ("rejects", rejects)):
+            if name in open_tables:
+                rows.write.partitionBy("day").parquet(attempt_folder(paths[name], batch_id))
+
+    query = (
+        log_stream(spark, source_dir, glob, max_files).writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
     return paths
 
 
+def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows of the completed batches of one output table."""
+    done = [os.path.join(table_dir, d) for d in complete_folders(spark, table_dir)]
+    return spark.read.option("basePath", table_dir).parquet(*done).drop("batch")
+
+
 def live_log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The streamed request table after processing every shipped log file."""
     out = fresh_dir(spark, "live-ingest")
     paths = run_live_ingest(spark, base, base, out, glob="access_logs.parquet")
-    return spark.read.parquet(paths["requests"]).select(
+    return read_ingested(spark, paths["requests"]).select(
         "log_id", "event_ts", "host", "client_ip", "status", "url_path", "country_code", "agent_name"
     )

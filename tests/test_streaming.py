@@ -38,11 +38,11 @@ def test_live_ingest_restart_equals_batch(spark, sf001, tmp_path):
         os.link(f, first / os.path.basename(f))
     paths = ingest.run_live_ingest(spark, str(first), sf001, out, max_files=2)
     cols = ["log_id", "event_ts", "host", "client_ip", "status", "url_path", "country_code", "agent_name"]
-    streamed = spark.read.parquet(paths["requests"])
+    streamed = ingest.read_ingested(spark, paths["requests"])
     batch = requests.ingest_access_logs(spark, sf001)
     assert rows(streamed, cols) == rows(batch, cols)
     good, rejects = requests.parsed_requests_and_rejects(spark, sf001)
-    assert spark.read.parquet(paths["rejects"]).count() == rejects.count()
+    assert ingest.read_ingested(spark, paths["rejects"]).count() == rejects.count()
 
 
 def test_host_summary_restart_equals_batch(spark, sf001, tmp_path):
@@ -65,32 +65,33 @@ def test_host_summary_restart_equals_batch(spark, sf001, tmp_path):
         assert abs(got[h]["avg_cpu"] - want[h]["avg_cpu"]) < 1e-9
 
 
-def test_error_watch_stream_matches_batch_for_closed_windows(spark, sf001, tmp_path):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
+def test_error_watch_equals_batch_when_old_files_arrive_last(spark, sf001, tmp_path):
     from quarry.streaming import alerts
 
     files = split_by(os.path.join(sf001, "access_logs.parquet"), str(tmp_path / "all"), "received_at", 5)
     src = tmp_path / "incoming"
     src.mkdir()
     out = str(tmp_path / "watch")
-    for f in files[:2]:
-        os.link(f, src / os.path.basename(f))
-    alerts.run_error_watch(spark, str(src), out, max_files=1)
-    for f in files[2:]:
-        os.link(f, src / os.path.basename(f))
-    folder = alerts.run_error_watch(spark, str(src), out, max_files=1)
-    streamed = alerts.read_alerts(spark, folder)
-    got = set() if streamed is None else {(r["host"], r["window_start"].replace(tzinfo=None)) for r in streamed.collect()}
-    req = requests.parsed_requests(spark, sf001)
-    newest = req.agg(F.max("event_ts")).first()[0]
-    closed_before = newest - dt.timedelta(hours=6, minutes=15)
-    batch = requests.error_rate_alerts(req).collect()
-    want = {(r["host"], r["window_start"]) for r in batch if r["window_start"] < closed_before}
-    assert want <= got
-    assert all(w >= closed_before or (h, w) in want for h, w in got)
+    for part in (files[2:], files[:2]):
+        for f in part:
+            os.link(f, src / os.path.basename(f))
+        folder = alerts.run_error_watch(spark, str(src), out, max_files=2)
+    cols = ["host", "window_start", "requests", "errors", "error_ratio"]
+    want = rows(requests.error_rate_watch(spark, sf001), cols)
+    assert want and rows(summary.current_state(spark, folder), cols) == want
+
+
+def test_lines_that_arrive_days_late_count_once(spark, sf0001, tmp_path):
+    files = split_by(os.path.join(sf0001, "access_logs.parquet"), str(tmp_path / "all"), "received_at", 3)
+    src = tmp_path / "incoming"
+    src.mkdir()
+    for i in (2, 0, 1):
+        os.link(files[i], src / os.path.basename(files[i]))
+        if i == 1:  # a file that is shipped again
+            os.link(files[0], src / "again.parquet")
+        paths = ingest.run_live_ingest(spark, str(src), sf0001, str(tmp_path / "out"))
+    cols = ["log_id", "event_ts", "host", "status"]
+    assert rows(ingest.read_ingested(spark, paths["requests"]), cols) == rows(requests.ingest_access_logs(spark, sf0001), cols)
 
 
 def test_query_entities_update_incrementally(spark, sf001, tmp_path):
@@ -127,7 +128,7 @@ def test_streamed_rollup_and_anomalies_equal_batch(spark, sf001, tmp_path):
     for f in files[2:]:
         os.link(f, src / os.path.basename(f))
     paths = rollups.run_metric_rollup(spark, str(src), out, max_files=1)
-    roll = rollups.current_rollup(spark, out)
+    roll = rollups.rollup_by_host(rollups.current_rollup(spark, out))
     cols = ["host", "hour", "samples", "cpu_count", "cpu_min", "cpu_max", "load_count", "load_min", "load_max"]
     assert rows(roll, cols) == rows(metrics.rollup_host_metrics(spark, sf001), cols)
     got = rows(spark.read.parquet(paths["final"]), ["host", "hour"])
