@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.text import normalise_query
 from quarry.session import use_utc
-from quarry.sources.tables import read_table, write_snapshot
+from quarry.sources.tables import drop_copies, read_table, write_snapshot
 
 
 def search_log(spark: SparkSession, base: str) -> DataFrame:
@@ -210,3 +210,13 @@ def update_query_entities(spark: SparkSession, new_rows: DataFrame, state_dir: s
     ent = entities_from_partials(state)
     paths["entities"] = write_snapshot(ent.repartition("entity_id").sortWithinPartitions("entity_id"), f"{out_dir}/entities")
     return paths
+
+
+def click_through_by_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Share of result views with a click, per rank shown; double clicks count once."""
+    views = drop_copies(read_table(spark, base, "result_views").select("view_id", "first_rank", "shown_ids", "clicks"), "view_id")
+    places = F.when(F.size("shown_ids") > 0, F.sequence("first_rank", F.col("first_rank") + F.size("shown_ids") - 1))
+    shown = views.select(F.explode(places).alias("rank"), F.transform("clicks", lambda c: c["rank"]).alias("_clicked"))
+    clicked = F.coalesce(F.exists("_clicked", lambda c: c.eqNullSafe(F.col("rank"))), F.lit(False))
+    counts = shown.groupBy("rank").agg(F.count(F.lit(1)).alias("views"), F.count_if(clicked).alias("clicked_views"))
+    return counts.withColumn("ctr", F.col("clicked_views") / F.col("views"))

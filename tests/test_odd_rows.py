@@ -1,8 +1,6 @@
 """Rows at the edges of what the tables may hold, with results worked out by hand."""
 
-import datetime as dt
-
-from quarry.plans import catalog, geo, reviews, vectors
+from quarry.plans import catalog, geo, querylog, reviews, vectors
 
 
 def table(spark, base, name, rows, schema):
@@ -39,3 +37,13 @@ def test_brand_report_orders_by_the_unrounded_average(spark, tmp_path):
     spark.read.parquet(f"{tmp_path}/text.parquet").selectExpr("brand", "lang", "cast(price as decimal(10,2)) price", "rating").write.parquet(f"{tmp_path}/listings.parquet")
     got = {r.brand: (r.position, r.avg_price) for r in catalog.brand_sql_report(spark, str(tmp_path), 3).collect()}
     assert got == {"c": (1, None), "b": (2, 2.0), "a": (3, 3.01 / 3)}
+
+
+def test_click_through_counts_views_not_clicks(spark, tmp_path):
+    rows = [
+        (1, 1, [10, None], [(1,), (1,), (None,), (9,)]), (1, 1, [10, None], [(1,), (1,), (None,), (9,)]),
+        (2, 1, [10], []), (3, 2, [11], None), (4, 1, [], [(1,)]), (5, 1, None, None),
+    ]
+    table(spark, tmp_path, "result_views", rows, "view_id long, first_rank int, shown_ids array<long>, clicks array<struct<rank int>>")
+    got = {r["rank"]: (r["views"], r["clicked_views"], r["ctr"]) for r in querylog.click_through_by_rank(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 1, 0.5), 2: (2, 0, 0.0)}
