@@ -32,15 +32,20 @@ def analyze(text: str) -> list[str]:
     return _TERM.findall(unicodedata.normalize("NFKC", text).lower())
 
 
-def field_tokens(df: DataFrame, id_col: str, fields: list[str] | tuple[str, ...], materialized: bool = True) -> DataFrame:
+def field_tokens(
+    df: DataFrame, id_col: str, fields: list[str] | tuple[str, ...], materialized: bool = True, only: list[str] | None = None
+) -> DataFrame:
     """``(field, <id_col>, terms, dl)`` for every non-empty field, in one scan of ``df``.
 
     Scoring reads the tokens twice (corpus statistics and matches), so by default
-    the analyzed corpus is checkpointed once instead of being analyzed twice.
+    the analyzed corpus is checkpointed once instead of being analyzed twice. With
+    ``only``, the terms of a query, no others are kept; ``dl`` still counts all terms.
     """
     parts = F.array(*[F.struct(F.lit(f).alias("field"), analyze_col(F.col(f)).alias("terms")) for f in fields])
     out = df.select(F.col(id_col), F.inline(parts))
     out = out.withColumn("dl", F.size("terms")).filter(F.col("dl") > 0)
+    if only is not None:
+        out = out.withColumn("terms", F.filter("terms", lambda t: t.isin(only)))
     return materialize(out) if materialized else out
 
 
@@ -89,12 +94,13 @@ def bm25_parts(matches: DataFrame, stats: DataFrame, k1: float = K1, b: float =
     return out.withColumns({"idf": idf, "tf_norm": tf_norm}).withColumn("contribution", F.col("idf") * F.col("tf_norm"))
 
 
-def bm25_search(tokens: DataFrame, id_col: str, query: str | list[str], stats: DataFrame | None = None) -> DataFrame:
-    """``(id, score)`` of every document holding any query term, summed over fields."""
+def bm25_search(tokens: DataFrame, id_col: str, query: str | list[str], stats: DataFrame | None = None, minimum: int = 1) -> DataFrame:
+    """``(id, score)`` of every document holding ``minimum`` distinct query terms in any of its fields, summed over fields."""
     qterms = sorted(set(analyze(query) if isinstance(query, str) else query))
     stats = field_stats(tokens) if stats is None else stats
     parts = bm25_parts(matched_terms(tokens, id_col, qterms), stats)
-    return parts.groupBy(id_col).agg(F.sum("contribution").alias("score"))
+    scored = parts.groupBy(id_col).agg(F.sum("contribution").alias("score"), F.size(F.collect_set("term")).alias("_terms"))
+    return scored.filter(F.col("_terms") >= minimum).drop("_terms")
 
 
 def rank_column(score: str, id_col: str, partition: list[str] | None = None, digits: int = 6) -> Column:
@@ -149,14 +155,11 @@ def contains_phrase(terms: Column, phrase: list[str]) -> Column:
 
 
 def match_bool_prefix(terms_col: Column, query: str) -> Column:
-    """Every query term but the last is a term of the field, and the last is a prefix of one."""
+    """Any query term but the last is a term of the field, or the last is a prefix of one."""
     q = analyze(query)
     if not q:
         return F.lit(False)
-    cond = F.lit(True)
-    for t in q[:-1]:
-        cond = cond & F.array_contains(terms_col, t)
-    return cond & F.exists(terms_col, lambda x: x.startswith(q[-1]))
+    return F.exists(terms_col, lambda x: x.isin(q[:-1]) | x.startswith(q[-1]))
 
 
 def common_terms_search(tokens: DataFrame, id_col: str, query: str, cutoff: float = 0.01) -> DataFrame:

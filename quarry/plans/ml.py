@@ -52,9 +52,12 @@ def binary_metrics(pred: DataFrame) -> DataFrame:
     correctly, computed from per-score counts and running sums (ties count half).
     """
     by_score = pred.groupBy("probability").agg(F.count_if(F.col("label") == 1).alias("_p"), F.count_if(F.col("label") == 0).alias("_n"))
-    # One row per distinct score: the running sum runs over the score table only.
-    w = Window.orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("_neg_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # Running sums within narrow score ranges, plus the totals of the lower ranges (1,025 at most).
+    by_score = by_score.withColumn("_range", F.floor(F.col("probability") * 1024))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = by_score.groupBy("_range").agg(F.sum("_n").alias("_all")).withColumn("_before", F.coalesce(F.sum("_all").over(lower), F.lit(0)))
+    within = Window.partitionBy("_range").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_score.join(totals, "_range").withColumn("_neg_below", F.col("_before") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
     auc_num = ranked.agg(F.sum(F.col("_p") * (F.col("_neg_below") + F.col("_n") / 2.0)).alias("_num"))
     c = pred.agg(
         F.count_if((F.col("label") == 1) & (F.col("predicted") == 1)).alias("tp"),

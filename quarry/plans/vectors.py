@@ -78,6 +78,8 @@ def vector_knn_listings(spark: SparkSession, base: str, n_queries: int = 50, k:
     return knn_search(vec, q, k).select("query_id", "rank", "listing_id", "similarity", "dot", "l1", "l2")
 
 
+#: Distances to pivots that a task holds at once.
+_DISTANCES = 1 << 21
 _MEMBER = T.StructType([
     T.StructField("cell", T.IntegerType()), T.StructField("role", T.StringType()),
     T.StructField("listing_id", T.LongType()), T.StructField("v", T.ArrayType(T.DoubleType())),
@@ -85,7 +87,7 @@ _MEMBER = T.StructType([
 _NEAR = T.StructType([T.StructField("listing_id", T.LongType()), T.StructField("dists", T.ArrayType(T.DoubleType()))])
 
 
-def knn_distances(vectors: DataFrame, k: int = 5, max_pivots: int = 1024, chunk: int = 4096) -> DataFrame:
+def knn_distances(vectors: DataFrame, k: int = 5, max_pivots: int | None = None, chunk: int = 4096) -> DataFrame:
     """Exact mean distance of every vector to its k nearest other vectors, without all pairs.
 
     Vectors are assigned to the cell of their nearest pivot. The k nearest pivots
@@ -93,18 +95,18 @@ def knn_distances(vectors: DataFrame, k: int = 5, max_pivots: int = 1024, chunk:
     can hold a closer neighbour only if (d(x, p_c) - d(x, p_home)) / 2 <= u, so each
     vector is sent as a query only to those cells. Inside a cell, members and
     queries are processed in bounded chunks with numpy and each query keeps its k
-    best distances, which are merged per vector at the end.
+    best distances, which are merged per vector at the end. There are as many pivots
+    as the square root of the number of vectors, unless ``max_pivots`` asks for fewer.
     """
     n = vectors.count()
-    n_piv = int(min(n, max(k + 1, min(max_pivots, round(n ** 0.5)))))
+    n_piv = int(min(n, max(k + 1, min(max_pivots or n, round(n ** 0.5)))))
     piv_rows = vectors.orderBy(F.xxhash64("listing_id"), "listing_id").limit(n_piv).collect()
     piv_ids = np.array([r["listing_id"] for r in piv_rows], dtype=np.int64)
     piv = np.array([r["v"] for r in piv_rows], dtype=np.float64).reshape(len(piv_rows), -1)
 
     def route(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        step = max(1, _DISTANCES // max(1, len(piv)))
+        for pdf in (whole.iloc[at : at + step] for whole in batches for at in range(0, len(whole), step)):
             ids = pdf["listing_id"].to_numpy(dtype=np.int64)
             m = np.stack(pdf["v"].to_numpy()).astype(np.float64)
             squares = (m * m).sum(axis=1)[:, None] + (piv * piv).sum(axis=1)[None, :]

@@ -101,9 +101,9 @@ def test_match_bool_prefix(spark):
     from quarry.operators.search import match_bool_prefix
     from quarry.functions.text import terms
 
-    df = spark.createDataFrame([("quick brown fox",), ("quick fox",), ("brown fox",)], "t string")
+    df = spark.createDataFrame([("quick brown fox",), ("quick fox",), ("brown fox",), ("quickly abroad",)], "t string")
     got = [r[0] for r in df.filter(match_bool_prefix(terms("t"), "quick bro")).collect()]
-    assert got == ["quick brown fox"]
+    assert got == ["quick brown fox", "quick fox", "brown fox"]
 
 
 def test_bulk_load_keeps_malformed_lines(spark, tmp_path):
@@ -130,3 +130,12 @@ def test_scripted_metric_profit(spark):
         schema="profit double",
     )
     assert {r["g"]: r["profit"] for r in out.collect()} == {"a": 200.0, "b": -30.0}
+
+
+def test_auc_counts_ordered_pairs(spark):
+    from quarry.plans.ml import binary_metrics
+
+    rows = [(i % 3 % 2, round((i * 37 % 101) / 101, 2)) for i in range(200)] + [(1, 1.0), (0, 0.0)]
+    df = spark.createDataFrame([(y, int(p >= 0.5), p) for y, p in rows], "label int, predicted int, probability double")
+    pairs = [(p > q) + 0.5 * (p == q) for y, p in rows if y == 1 for z, q in rows if z == 0]
+    assert abs(binary_metrics(df).first()["auc"] - sum(pairs) / len(pairs)) < 1e-12

@@ -68,12 +68,14 @@ def test_haversine_distance(spark):
 
 
 def test_point_text_round_trips(spark):
-    vals = [0.1, -179.999999, 52.374081, 1e-05, 0.0005, 123.456789012345, -0.0]
+    vals = [0.1, -179.999999, 52.374081, 1e-05, 0.0005, 123.456789012345, -0.0, 1.2345678901234567e-05, -3.000000000000001e-17, 12345678.25, 3e9]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     out = df.select("x", shortest_repr("x").alias("s")).collect()
     for r in out:
         assert "E" not in r["s"] and "e" not in r["s"]
         assert float(r["s"]) == r["x"]
+    plain = [r[0] for r in spark.createDataFrame([(12.0,), (-0.00025,), (1e7,)], "x double").select(shortest_repr("x")).collect()]
+    assert plain == ["12", "-0.00025", "10000000"]
 
 
 def test_running_distinct_counts(spark):
