@@ -26,8 +26,8 @@ FACTORS = 4
 PREFIXES = (4, 6)
 #: How many times the weight of all clean documents that of all toxic ones is.
 TOXIC_WEIGHT = 2.0
-#: Slots found in fewer training documents say nothing.
-LEAST_DOCUMENTS = 20
+#: The most that evidence can raise a term's value, and the standard deviations from which on it levels off.
+_STRONGEST, _CLEAR = 3.0, 9.0
 _EPOCHS, _BATCH, _RATE, _SHRINK, _CAUTION = 12, 64, 0.1, 5e-4, 1e-3
 #: Texts whose terms are counted at once.
 _TEXTS = 256
@@ -66,15 +66,28 @@ def _logits(bias: float, table: np.ndarray, slots: np.ndarray, values: np.ndarra
     return bias + sums[:, 0] + 0.5 * ((sums[:, 2:] ** 2).sum(axis=1) - sums[:, 1]), sums[:, 2:]
 
 
+def _evidence(slots: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Factor of each slot's values, from how far its toxic documents are off the number expected by chance.
+
+    One more document in the variance restrains rare terms: a single find says little, and some that
+    agree say much. No term is left out for being rare.
+    """
+    found = np.bincount(slots, minlength=1 << SLOT_BITS)
+    marked = np.bincount(slots, np.repeat(toxic, np.diff(offsets)), 1 << SLOT_BITS)
+    usual = toxic.mean() if len(toxic) else 0.0
+    off = np.abs(marked - found * usual) / np.sqrt(found * usual * (1 - usual) + 1)
+    return _STRONGEST * off / np.sqrt(off**2 + _CLEAR**2)
+
+
 def _fit(slots: np.ndarray, values: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
     """Bias and table (weight, squared vector length, vector) by stochastic gradients with adaptive steps.
 
     The labels' total weights have a fixed ratio, however rare one of them is.
     """
     random = np.random.default_rng(7)
-    known = np.bincount(slots, minlength=1 << SLOT_BITS) >= LEAST_DOCUMENTS
-    keep = known[slots]
-    slots, values, offsets = slots[keep], values[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+    known = np.bincount(slots, minlength=1 << SLOT_BITS) > 0
+    evidence = _evidence(slots, offsets, toxic)
+    values = values * evidence[slots]
     table = np.zeros((1 << SLOT_BITS, 2 + FACTORS))
     table[known, 2:] = random.normal(0, 0.02, (int(known.sum()), FACTORS))
     table[:, 1] = (table[:, 2:] ** 2).sum(axis=1)
@@ -99,7 +112,7 @@ def _fit(slots: np.ndarray, values: np.ndarray, offsets: np.ndarray, toxic: np.n
             seen[distinct] += gradient**2
             now -= _RATE * gradient / np.sqrt(seen[distinct])
             table[distinct, 0], table[distinct, 1], table[distinct, 2:] = now[:, 0], (now[:, 1:] ** 2).sum(axis=1), now[:, 1:]
-    return bias, table
+    return bias, table * np.stack([evidence, evidence**2, *[evidence] * FACTORS], axis=1)
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity_model(docs, labels.limit(0))
 
 
+def test_toxicity_of_rare_terms(spark):
+    """Each made-up insult is in about seven of the labelled texts."""
+    random = np.random.default_rng(8)
+    plain, marked = [f"word{i}" for i in range(400)], [f"{a}{b}" for a in ("vile", "nasty", "bad", "mean", "rude") for b in ("thing", "fool")]
+    text = lambda toxic: " ".join([*random.choice(plain, 60), *random.choice(marked, 2 * toxic, replace=False)])
+    docs = spark.createDataFrame([(i, text(i % 8 == 0)) for i in range(560)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(280)], "doc_id long, toxic int")
+    score = toxicity_score(spark, toxicity_model(docs, labels))
+    held = docs.where("doc_id >= 280").select("doc_id", score("text").alias("score")).collect()
+    found = [r.doc_id % 8 == 0 for r in held if r.score >= 0.7]
+    assert sum(found) >= 28 and len(found) - sum(found) <= 5  # of 35 toxic and 245 clean ones
+
+
 def test_nearest_neighbours(spark):
     random = np.random.default_rng(6)
     vectors = random.normal(size=(700, 16)).astype(np.float32)
