@@ -6,18 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _rule_form(rule: Column | str) -> Column:
+    """A listed rule as captures spell it: in lower case, without empty path parts and final slash."""
+    return F.array_join(F.filter(F.split(F.lower(rule), "/"), lambda part: part != ""), "/")
+
+
 def active_intervals(entries: DataFrame) -> DataFrame:
     """Validity intervals (list, rule, valid_from, valid_to) of dated list entries.
 
     Entries (list, rule, listed, changed_at) add a rule (listed true) or take it off. An interval
     ends where the next entry of the rule begins; the last one is open (null). Of entries of the same
     time, one that adds wins. Entries with a null rule or time are ignored, repeated ones count once.
+    Rules that differ only in case or in empty path parts ("a.com/ads/", "A.com//ads") are one rule.
     """
-    entries = entries.where("rule is not null and changed_at is not null").groupBy("list", "rule", "changed_at")
+    entries = entries.where("rule is not null and changed_at is not null").withColumn("rule", _rule_form("rule")).groupBy("list", "rule", "changed_at")
     entries = entries.agg(F.coalesce(F.max("listed"), F.lit(False)).alias("listed"))
     following = F.lead("changed_at").over(Window.partitionBy("list", "rule").orderBy("changed_at"))
     intervals = entries.withColumn("valid_to", following).where("listed")
-    return intervals.select("list", F.lower("rule").alias("rule"), F.col("changed_at").alias("valid_from"), "valid_to")
+    return intervals.select("list", "rule", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
 def url_host(url: Column | str) -> Column:

@@ -46,3 +46,13 @@ def test_captures_use_the_entries_of_their_time(spark):
     assert [r.blocked for r in rows] == [False, True, False, True, False, False, False]
     assert rows[1].rule == "bad.com" and rows[3].rule == "ok.org/ads" and rows[3].lists == ["m"] and rows[0].host == "www.bad.com"
     assert judge_captures(frame, entries.limit(0)).where("blocked").count() == 0
+
+
+def test_listed_paths_with_final_or_double_slash(spark):
+    day = lambda d: datetime(2024, 1, d)
+    entries = [("l", "Ok.org/Ads/", True, day(1)), ("l", "ok.org//ads", False, day(5)), ("l", "bad.com/", True, day(1))]
+    entries = spark.createDataFrame(entries, "list string, rule string, listed boolean, changed_at timestamp")
+    captures = [("http://ok.org/ads/", day(2)), ("http://ok.org/ads/x", day(2)), ("http://ok.org/ads/", day(6)), ("http://ok.org/", day(2)), ("http://bad.com/x", day(2))]
+    frame = spark.createDataFrame([(i, *c) for i, c in enumerate(captures)], "id int, url string, fetched_at timestamp")
+    rows = judge_captures(frame, entries).orderBy("id").collect()
+    assert [r.rule for r in rows] == ["ok.org/ads", "ok.org/ads", None, None, "bad.com"]
