@@ -3,7 +3,8 @@
 Every vector starts with neighbours from random buckets. Then the neighbours of each node, forwards
 and backwards, meet in a Spark join and are compared with each other: a neighbour of a neighbour is
 likely a neighbour. Queries walk the graph greedily, always to the best nodes found so far, and the
-nodes at the end are ranked by their exact scores. Equal vectors share a node.
+nodes at the end are ranked by their exact scores. Equal vectors share a node. Long vectors can be
+the nearest of queries that lie far from them, so each walk also starts from the longest ones.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
+from pyspark.sql.types import DoubleType
 
 from quarry.llm.storage import stored
 
@@ -28,25 +29,31 @@ ROUNDS = 4
 BEAM = 256
 #: Expected nodes of a starting bucket, and most nodes that are compared with each other at once.
 BUCKET, GROUP = 64, 256
+#: Longest nodes that every query is compared with, and how many of them, the best, it walks on from.
+LONGEST, ENTRIES = 256, 8
 #: Neighbours that a node can gain from one group.
 _GAINED = 5
 
 
-def _codes(batches: Iterator[pa.RecordBatch], longest: float, largest: float) -> Iterator[pa.RecordBatch]:
-    """Vectors as one byte per number, with one more number that gives all of them the same length.
+def _codes(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa.RecordBatch]:
+    """Vectors as one byte per number on a scale of their own, behind that scale, the squared length and the rest.
 
-    With equal lengths, the largest inner product is also the least distance, which the descent needs.
+    The rest is one more number that gives all vectors the same length. With equal lengths, the
+    largest inner product is also the least distance, which the descent needs.
     """
     for batch in batches:
         vectors = np.array(batch.column("vector").to_pylist(), np.float64).reshape(batch.num_rows, -1)
-        rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
-        full = np.column_stack([vectors, np.minimum(rest, largest)])
-        codes = np.rint(full * (127 / largest)).astype(np.int8)
-        yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "code": pa.array([c.tobytes() for c in codes], pa.binary())})
+        squares, scales = (vectors**2).sum(axis=1), np.abs(vectors).max(axis=1, initial=0) / 127
+        heads = np.column_stack([scales, squares, np.sqrt(np.maximum(longest**2 - squares, 0))])
+        codes = np.rint(vectors / scales[:, None]).astype(np.int8)
+        joined = [h.tobytes() + c.tobytes() for h, c in zip(heads, codes)]
+        yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "code": pa.array(joined, pa.binary()), "length": np.sqrt(squares)})
 
 
-def _matrix(codes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each vector on its own scale, and the columns scale, squared length and rest."""
+    data = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+    return data[:, 24:].view(np.int8).astype(np.float32), np.ascontiguousarray(data[:, :24]).view(np.float64)
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -54,7 +61,7 @@ def _buckets(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
     random = np.random.default_rng(11)
     planes = None
     for batch in batches:
-        vectors = _matrix(batch.column("code"))
+        vectors, _ = _decoded(batch.column("code"))
         planes = random.normal(size=(TABLES, vectors.shape[1], bits)) if planes is None else planes
         for table in range(TABLES):
             sides = vectors @ planes[table] > 0 if bits else np.zeros((len(vectors), 0), bool)
@@ -68,19 +75,20 @@ def _best_pairs(batches: Iterator[pa.RecordBatch], gained: int) -> Iterator[pa.R
     def compared(rows: pa.Table) -> pa.RecordBatch:
         keys = np.stack([rows.column(c).to_numpy() for c in ("centre", "piece")])
         cuts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True]]))
-        nodes, vectors = rows.column("node").to_numpy(), _matrix(rows.column("code"))
+        nodes, (vectors, heads) = rows.column("node").to_numpy(), _decoded(rows.column("code"))
         out = []
         for a, b in zip(cuts, cuts[1:]):
             own, single = np.unique(nodes[a:b], return_index=True)
             if len(own) < 2:
                 continue
-            part = vectors[a:b][single]
-            scores = part @ part.T
+            part, (scales, squares, rests) = vectors[a:b][single], heads[a:b][single].T
+            distances = squares[:, None] + squares - 2 * (part @ part.T) * scales[:, None] * scales
+            scores = -distances - (rests[:, None] - rests) ** 2
             np.fill_diagonal(scores, -np.inf)
             most = min(gained, len(own) - 1)
             best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
             out.append((np.repeat(own, most), own[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()))
-        node, near, score = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.float32),)
+        node, near, score = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
         return pa.RecordBatch.from_pydict({"node": node, "near": near, "score": score})
 
     held = None
@@ -100,7 +108,7 @@ def _meet(groups: DataFrame, gained: int) -> DataFrame:
     sizes = groups.groupBy("centre").agg(F.ceil(F.count("*") / GROUP).alias("pieces"))
     groups = groups.join(sizes, "centre").withColumn("piece", F.pmod(F.xxhash64("node", "centre"), "pieces"))
     ordered = groups.select("centre", "piece", "node", "code").repartition("centre", "piece").sortWithinPartitions("centre", "piece")
-    return ordered.mapInArrow(lambda batches: _best_pairs(batches, gained), "node long, near long, score float")
+    return ordered.mapInArrow(lambda batches: _best_pairs(batches, gained), "node long, near long, score double")
 
 
 def _kept(pairs: DataFrame, most: int, owner: str = "node") -> DataFrame:
@@ -120,16 +128,39 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS
     return graph
 
 
-@F.arrow_udf(FloatType())
-def _nearness(one: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array((_matrix(one) * _matrix(other)).sum(axis=1) if len(one) else [], pa.float32())
+@F.arrow_udf(DoubleType())
+def _nearness(wanted: pa.Array, other: pa.Array) -> pa.Array:
+    """Inner products, on the scale of the wanted vector."""
+    if not len(wanted):
+        return pa.array([], pa.float64())
+    vectors, heads = _decoded(other)
+    return pa.array((_decoded(wanted)[0] * vectors).sum(axis=1) * heads[:, 0], pa.float64())
+
+
+def _entries(batches: Iterator[pa.RecordBatch], nodes: list[int], codes: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Each start with all given nodes but itself; those that it does not walk on from count as seen."""
+    (vectors, heads), nodes = _decoded(pa.array(codes, pa.binary())), np.array(nodes, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        scores = _decoded(batch.column("wanted"))[0] @ vectors.T * heads[:, 0]
+        seen = np.argsort(np.argsort(-scores, axis=1), axis=1) >= ENTRIES
+        start, near = np.repeat(batch.column("start").to_numpy(), len(nodes)), np.tile(nodes, batch.num_rows)
+        rows = pa.RecordBatch.from_pydict({"start": start, "near": near, "score": scores.ravel(), "seen": seen.ravel()})
+        yield rows.filter(pa.array(start != near))
 
 
 def graph_search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BEAM) -> DataFrame:
-    """Greedy search for each start node: (start, near, score) of the best nodes that its walk found."""
+    """Greedy search over nodes (node, code, length) for each start node: (start, near, score) of the best nodes that its walk found."""
+    longest = nodes.orderBy(F.col("length").desc(), "node").limit(LONGEST).collect()
+    nodes = nodes.select("node", "code")
     links = stored(graph.select("node", "near").union(graph.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct(), "links")
     own = starts.join(nodes, starts.start == nodes.node).select("start", F.col("code").alias("wanted"))
-    pool = stored(own.select("start", F.col("start").alias("near"), _nearness("wanted", "wanted").alias("score"), F.lit(False).alias("seen")), "pool")
+    pool = own.select("start", F.col("start").alias("near"), _nearness("wanted", "wanted").alias("score"), F.lit(False).alias("seen"))
+    if longest:
+        ids, codes = [r.node for r in longest], [bytes(r.code) for r in longest]
+        pool = pool.union(own.mapInArrow(lambda batches: _entries(batches, ids, codes), "start long, near long, score double, seen boolean"))
+    pool = stored(pool, "pool")
     rank = F.row_number().over(Window.partitionBy("start").orderBy(F.col("score").desc(), "near"))
     while True:
         ahead = pool.where("not seen").select("start", F.col("near").alias("node")).join(links, "node").select("start", "near").distinct()
@@ -160,11 +191,10 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = NEAREST, deg
     size = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.col("count").desc(), "size").first()
     vectors = vectors.where(F.size("embedding") == (size["size"] if size else 0)).withColumn("node", F.xxhash64("embedding"))
     classes = stored(vectors.groupBy("node").agg(F.first("embedding").alias("vector")), "vectors")
-    length, largest = classes.agg(F.max(F.sqrt(_product(F.col("vector"), F.col("vector")))), F.max(F.array_max(F.transform("vector", F.abs)))).first()
-    length, largest = float(length or 1), float(largest or 1)
-    nodes = stored(classes.mapInArrow(lambda batches: _codes(batches, length, largest), "node long, code binary"), "codes")
+    longest = float(classes.agg(F.max(F.sqrt(_product(F.col("vector"), F.col("vector"))))).first()[0] or 1)
+    nodes = stored(classes.mapInArrow(lambda batches: _codes(batches, longest), "node long, code binary, length double"), "codes")
 
-    graph = neighbour_graph(nodes, max(degree, k), ROUNDS)
+    graph = neighbour_graph(nodes.select("node", "code"), max(degree, k), ROUNDS)
     asked = vectors.where("wanted").select(F.col("vec_id").alias("query_id"), F.col("node").alias("start")).distinct()
     found = graph_search(graph, nodes, asked.select("start").distinct(), max(beam, k + 1))
     exact = found.join(classes.select(F.col("node").alias("start"), F.col("vector").alias("one")), "start")

@@ -94,3 +94,16 @@ def test_nearest_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(700), -scores))[:20]) & set(own.vec_id))
         assert np.allclose(own.score, exact[query][own.vec_id])
     assert hits / len(found) >= 0.9
+
+
+def test_nearest_neighbours_beside_very_long_vectors(spark):
+    random = np.random.default_rng(9)
+    vectors = (random.normal(size=(40, 16))[np.arange(2000) % 40] + 0.3 * random.normal(size=(2000, 16))).astype(np.float32)
+    vectors[[7, 501, 1203]] *= np.float32([[300], [1000], [5000]])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 20 == 0).toPandas()
+    exact, hits = vectors.astype(float) @ vectors.astype(float).T, 0
+    np.fill_diagonal(exact, -np.inf)
+    for query, own in found.groupby("query_id"):
+        hits += len(set(np.argsort(-exact[query])[:20]) & set(own.vec_id))
+    assert len(found) == 2000 and hits / len(found) >= 0.9
