@@ -90,9 +90,12 @@ def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts in order, and the offsets of each text's words (null: none)."""
-    data, offsets = text_bytes(pc.utf8_lower(texts))
+def word_hashes(texts: pa.Array, lower: Callable = pc.utf8_lower) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the texts in order, and the offsets of each text's words (null: none).
+
+    With ``pc.ascii_lower``, upper and lower case of other letters than A to Z are different.
+    """
+    data, offsets = text_bytes(lower(texts))
     hashes, _, counts = span_hashes(data, offsets, _byte_values(), _word_spans)
     return hashes, counts
 
