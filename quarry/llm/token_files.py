@@ -65,7 +65,7 @@ def _piece_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return spots[:-1], spots[1:]
 
 
-def _encoded(texts: pa.Array, tokenizer, specials: list[str], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+def encoded_texts(texts: pa.Array, tokenizer, specials: list[str], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the texts in order, and the offsets of each text's ids.
 
     Every distinct piece of the batch is encoded once, then the ids are laid out in the pieces' order.
@@ -119,7 +119,7 @@ def _frames(batches: Iterator[pa.RecordBatch], path: str, end_id: int | None, fr
         return packed + struct.pack("<II", _SKIPPED, 1)
 
     for batch in batches:
-        ids, offsets = _encoded(batch.column("text"), tokenizer, specials, end_id)
+        ids, offsets = encoded_texts(batch.column("text"), tokenizer, specials, end_id)
         ids, parts, held = ids.astype(f"<u{width}"), [], sum(map(len, open_ids))
         for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets, offsets[1:]):
             documents.append((doc_id or 0, doc_id is not None, len(frames), held // width, b - a))
