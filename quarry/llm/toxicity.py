@@ -136,13 +136,14 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> bytes:
     """Fit the machine on texts (doc_id, text) with labels (doc_id, toxic 0 or 1).
 
-    At most ``rows`` labelled documents are used, in one task. Null labels and ids are ignored, and
-    a document with several labels is toxic if one says so. Without labels of both kinds, every text
-    scores about one half.
+    At most ``rows`` labelled documents are used, in one task. They are chosen by their ids, so that
+    no other texts are shuffled. Null labels and ids are ignored, and a document with several labels
+    is toxic if one says so. Without labels of both kinds, every text scores about one half.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     least = F.xxhash64("doc_id", F.lit("toxicity"))
-    chosen = docs.select("doc_id", "text").join(labels, "doc_id").orderBy(least, "text").limit(rows).select("text", "toxic")
+    ids = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(least).limit(rows)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy(least, "text").limit(rows).select("text", "toxic")
     trained = chosen.repartition(1).mapInArrow(_train, "model binary").first()
     return trained["model"] if trained else next(_train(iter(()))).column("model")[0].as_py()
 
