@@ -110,7 +110,7 @@ def bool_query(must=(), filter=(), should=(), must_not_=(), minimum_should_match
     """(predicate, score): must and should scores add; filter and must_not only filter.
 
     Clauses are (predicate, score) pairs or bare predicates (score 0).
-    ``minimum_should_match`` takes n, -n, "p%" or "-p%" (rounded down).
+    ``minimum_should_match`` takes n, -n, "p%" or "-p%" (rounded down), or conditions such as "2<75%".
     """
     def pair(x):
         return x if isinstance(x, tuple) else (x, F.lit(0.0))
@@ -141,6 +141,9 @@ def _min_should(spec, n: int, has_must: bool) -> int:
     if isinstance(spec, int):
         return spec if spec >= 0 else max(0, n + spec)
     s = str(spec).strip()
+    if "<" in s:
+        rules = [(int(above), rule) for above, rule in (part.split("<") for part in s.split()) if n > int(above)]
+        return max(1, min(n, _min_should(max(rules)[1], n, has_must))) if rules else n
     if s.endswith("%"):
         p = int(s[:-1])
         k = int(n * abs(p) / 100)
@@ -148,6 +151,25 @@ def _min_should(spec, n: int, has_must: bool) -> int:
     return _min_should(int(s), n, has_must)
 
 
+def required_matches(spec: str | int, total: Column) -> Column:
+    """How many of ``total`` optional clauses must match, from 1 to all of them.
+
+    ``spec`` is n, -n (all but n), "p%" or "-p%" (rounded down), or conditions such as "2<75% 9<-3": up to 2
+    clauses are all required, from 3 on 75 % of them, and from 10 on all but 3.
+    """
+    def simple(rule: str) -> Column:
+        if not rule.endswith("%"):
+            return F.lit(int(rule)) if int(rule) >= 0 else total + int(rule)
+        share = F.floor(total * abs(int(rule[:-1])) / 100)
+        return total - share if rule.startswith("-") else share
+
+    need = total
+    for part in str(spec).split():
+        above, _, rule = part.rpartition("<")
+        need = F.when(total > int(above or 0), simple(rule)).otherwise(need)
+    return F.least(F.greatest(need, F.lit(1)), total).cast("int")
+
+
 def constant_score(pred: Column, boost: float = 1.0) -> Column:
     return F.when(F.coalesce(pred, F.lit(False)), F.lit(boost)).otherwise(F.lit(0.0))
 

@@ -82,3 +82,14 @@ def normalise_query(col: Column | str) -> Column:
 def char_entropy_parts(text: Column) -> Column:
     """Code points of a string as an array (for entropy and length statistics)."""
     return F.regexp_extract_all(text, F.lit(r"(?s)(.)"), 1)
+
+
+def pattern_tokens(col: Column | str, pattern: str) -> Column:
+    """Array of all matches of a pattern, in order: the tokens of a text that no language analyzer fits."""
+    return F.regexp_extract_all(F.col(col) if isinstance(col, str) else col, F.lit(f"({pattern})"), 1)
+
+
+def token_variants(token: Column, longest: int) -> Column:
+    """Terms that share one position: the whole token and each word or number in it, lower-cased and cut to ``longest`` characters."""
+    whole = F.concat(F.array(token), extract_terms(token))
+    return F.array_distinct(F.transform(whole, lambda term: F.substring(F.lower(term), 1, longest)))

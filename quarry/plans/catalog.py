@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from quarry.functions.text import clean_key, extract_terms, fold_lower, nfkc, squash_spaces, strip, terms
+from quarry.operators.fields import select_fields
 from quarry.operators.sorts import global_position
 from quarry.sources.tables import read_table, write_snapshot
 
@@ -311,6 +312,21 @@ def write_listing_slices(spark: SparkSession, base: str, out_dir: str, slices: i
     return write_snapshot(lst, out_dir, ["slice"])
 
 
+# What shop partners may see: no sellers, and no attribute whose name begins with "s".
+PUBLIC_FIELDS = ["listing_id", "title", "category_path", "offers.*", "attributes.*"]
+PRIVATE_FIELDS = ["*.seller", "attributes.s*"]
+
+
+def public_catalogue_export(spark: SparkSession, base: str) -> DataFrame:
+    """The whole catalogue with only its public fields."""
+    return select_fields(read_table(spark, base, "listings"), PUBLIC_FIELDS, PRIVATE_FIELDS)
+
+
+def write_public_catalogue(spark: SparkSession, base: str, out_dir: str) -> str:
+    """Write the public catalogue to a new folder."""
+    return write_snapshot(public_catalogue_export(spark, base), out_dir)
+
+
 def reindex_listings_by_lang(spark: SparkSession, base: str) -> DataFrame:
     """Matching listings copied with transformed fields, routed to per-language tables."""
     lst = listings(spark, base).filter(F.col("price").isNotNull() & F.col("description").isNotNull())

@@ -7,12 +7,15 @@ audit.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.aggs import gap_fill
-from quarry.operators.series import anomaly_score, derivative_with_resets, moving_stats, smooth_ewma_holt, trailing_zscore
+from quarry.operators.series import anomaly_score, derivative_with_resets, ewma_holt, fold_series, moving_stats, trailing_zscore
 from quarry.session import use_utc
 from quarry.sources.tables import drop_copies, read_table, write_snapshot
 
@@ -154,9 +157,8 @@ def cpu_moving_functions(spark: SparkSession, base: str, window: int = 6) -> Dat
 def cpu_holt_smoothing(spark: SparkSession, base: str, alpha: float = 0.3, beta: float = 0.1, horizon: int = 24) -> DataFrame:
     """EWMA and Holt smoothing of hourly service CPU with a 24-hour Holt extrapolation."""
     hourly = gap_fill(_hourly_cpu(samples(spark, base), "service"), ["service"], "hour", "1 hour")
-    return smooth_ewma_holt(hourly, ["service"], "hour", "value", alpha, beta, horizon, "1 hour").select(
-        "service", "hour", "value", "ewma", "holt"
-    )
+    model = partial(ewma_holt, alpha=alpha, beta=beta, horizon=horizon, step=timedelta(hours=1))
+    return fold_series(hourly, ["service"], "hour", "value", model, "value double, ewma double, holt double")
 
 
 # Scheduled maintenance windows (UTC): no results and no baseline input inside them.

@@ -7,6 +7,9 @@ daily and 15-minute buckets are computed on the event time in UTC.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,6 +18,7 @@ from quarry.functions.geo import haversine
 from quarry.functions.net import ipv4_number
 from quarry.operators.aggs import attach_totals, first_bucket_running_distinct, gap_fill, materialize, median_and_mad, shannon_entropy
 from quarry.operators.logs import classify_agents, enrich_networks, parse_lines, structure_access_logs
+from quarry.operators.series import fold_series, holt_winters
 from quarry.operators.sorts import global_position
 from quarry.session import use_utc
 from quarry.sources.tables import read_table, write_snapshot
@@ -225,6 +229,23 @@ def hourly_serial_difference(spark: SparkSession, base: str, lag: int = 24) -> D
     )
 
 
+def volume_forecast(hourly: DataFrame, horizon: int = 24) -> DataFrame:
+    """Expected requests per host and hour, from hourly counts (host, hour, requests) without gaps.
+
+    Holt-Winters smoothing with a daily season. Known hours come with the prediction that was made
+    before them, so that the forecast of the next day can be judged; hosts with less than two days of
+    counts have none.
+    """
+    model = partial(holt_winters, alpha=0.3, beta=0.1, gamma=0.3, period=24, horizon=horizon, step=timedelta(hours=1))
+    return fold_series(hourly, ["host"], "hour", "requests", model, "requests long, predicted double")
+
+
+def request_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly requests of each server with their predictions, and the forecast of the next 24 hours."""
+    hourly = _hourly(parsed_requests(spark, base), ["host"])
+    return volume_forecast(gap_fill(hourly, ["host"], "hour", "1 hour", {"requests": 0}))
+
+
 # Named address ranges: (name, from inclusive, to exclusive) in IPv4 address order.
 ADDRESS_RANGES = [
     ("private", "10.0.0.0", "11.0.0.0"),

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.operators.fuzzy import _osa, candidate_pairs
+from quarry.operators.fuzzy import _osa, candidate_pairs, close_pairs
 from quarry.plans import catalog, geo, vectors
 from quarry.sources.tables import read_table
 
@@ -73,3 +73,20 @@ def test_edit_distance_candidates_are_complete(spark):
         for b in words:
             if _osa(a, b) <= 2:
                 assert (a, b) in got
+
+
+def test_long_words_are_matched_too(spark):
+    """Words around the length from which pieces replace deletion variants, with up to three random edits."""
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcde"), n)) for n in [*range(17, 26)] * 3 + [60, 400]]
+    terms = set(words)
+    for word in words * 6:
+        for _ in range(rng.integers(1, 4)):
+            at, letter = int(rng.integers(0, len(word))), str(rng.choice(list("abcde")))
+            word = [word[:at] + word[at + 1 :], word[:at] + letter + word[at:], word[:at] + letter + word[at + 1 :],
+                    word[:at] + word[at : at + 2][::-1] + word[at + 2 :]][int(rng.integers(0, 4))]
+        terms.add(word)
+    frames = [spark.createDataFrame([(w,) for w in sorted(own)], f"{name} string") for own, name in ((set(words), "word"), (terms, "term"))]
+    got = {tuple(r) for r in close_pairs(frames[0], "word", F.lit(2), frames[1], "term").collect()}
+    want = {(a, b, d) for a in set(words) for b in terms if abs(len(a) - len(b)) <= 2 and (d := _osa(a, b)) <= 2}
+    assert got == want and len(want) > 100
