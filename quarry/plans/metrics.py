@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.operators.aggs import gap_fill
+from quarry.operators.aggs import gap_fill, materialize
+from quarry.operators.neighbours import local_outlier_factor
 from quarry.operators.series import anomaly_score, derivative_with_resets, ewma_holt, fold_series, moving_stats, trailing_zscore
 from quarry.session import use_utc
 from quarry.sources.tables import drop_copies, read_table, write_snapshot
@@ -206,6 +207,40 @@ def delayed_data_audit(spark: SparkSession, base: str, delay_minutes: int = 2) -
     return out.withColumn("missed", F.col("total") - F.col("seen")).filter(F.col("missed") > 0)
 
 
+HOUR_VALUES = ["cpu_pct", "load_1m", "mem_used_bytes", "latency_ms"]
+
+
+def server_hours(s: DataFrame) -> DataFrame:
+    """One row per host and hour with all four values: mean CPU, load and memory, and mean request latency."""
+    latency = F.aggregate(F.arrays_zip("latency_ms.values", "latency_ms.counts"), F.lit(0.0), lambda acc, x: acc + x["values"] * x["counts"])
+    requests = F.aggregate("latency_ms.counts", F.lit(0).cast("long"), lambda acc, n: acc + n)
+    hours = s.select("host", _hour().alias("hour"), *HOUR_VALUES[:3], latency.alias("_ms"), requests.alias("_n")).groupBy("host", "hour").agg(
+        *[F.avg(c).alias(c) for c in HOUR_VALUES[:3]], F.try_divide(F.sum("_ms"), F.sum("_n")).alias("latency_ms")
+    )
+    return hours.dropna()
+
+
+def outlying_hours(hours: DataFrame, k: int = 20) -> DataFrame:
+    """Add ``lof`` to server hours: how much sparser their surroundings are than those of their ``k`` nearest hours.
+
+    Values are standardised first, so that each counts alike. Hours with equal values are one point.
+    """
+    hours = materialize(hours)
+    scale = hours.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("std")).alias(c) for c in HOUR_VALUES]).first()
+    spread = {c: scale[c]["std"] for c in HOUR_VALUES}
+    vector = F.array(*[(F.col(c) - scale[c]["mean"]) / spread[c] if spread[c] else F.lit(0.0) for c in HOUR_VALUES])
+    # Adding zero makes negative zeros equal to positive ones.
+    placed = materialize(hours.withColumn("v", F.transform(vector, lambda x: x + F.lit(0.0))))
+    points = placed.groupBy("v").agg(F.count(F.lit(1)).alias("n")).withColumn("id", F.monotonically_increasing_id())
+    points = materialize(points)
+    return placed.join(points.join(local_outlier_factor(points, k), "id").select("v", "lof"), "v").drop("v")
+
+
+def unusual_server_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Every server hour with its local outlier factor, to find hours that look unlike any other."""
+    return outlying_hours(server_hours(samples(spark, base))).select("host", "hour", *HOUR_VALUES, "lof")
+
+
 def host_cpu_forecast(spark: SparkSession, base: str, origin: str = "2026-03-01 00:00:00", horizon: int = 24) -> DataFrame:
     """Next-day hourly CPU per service from a least-squares trend plus hour-of-day residual means."""
     hourly = _hourly_cpu(samples(spark, base), "service").filter(F.col("value").isNotNull())
@@ -313,3 +348,27 @@ SELECT host, sha256(host) AS entity_id, min(service) AS service, min(dc) AS dc,
        max(mem_used_bytes) AS max_mem_used_bytes, min(disk_free_bytes) AS min_disk_free_bytes
 FROM s GROUP BY host
 """
+
+UNUSUAL_SERVER_HOURS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_metrics),
+c AS (SELECT *, list_sum(list_transform(list_zip(latency_ms."values", latency_ms.counts), lambda x: x[1] * x[2])) AS ms, list_sum(latency_ms.counts) AS n FROM s),
+p AS (
+  SELECT host, date_trunc('hour', ts) AS hour, avg(cpu_pct) AS cpu_pct, avg(load_1m) AS load_1m,
+         avg(mem_used_bytes) AS mem_used_bytes, sum(ms) / sum(n) AS latency_ms FROM c GROUP BY 1, 2),
+q AS (
+  SELECT row_number() OVER () AS i, *, (cpu_pct - avg(cpu_pct) OVER ()) / stddev_pop(cpu_pct) OVER () AS a,
+         (load_1m - avg(load_1m) OVER ()) / stddev_pop(load_1m) OVER () AS b,
+         (mem_used_bytes - avg(mem_used_bytes) OVER ()) / stddev_pop(mem_used_bytes) OVER () AS c,
+         (latency_ms - avg(latency_ms) OVER ()) / stddev_pop(latency_ms) OVER () AS d
+  FROM p WHERE cpu_pct IS NOT NULL AND load_1m IS NOT NULL AND mem_used_bytes IS NOT NULL AND latency_ms IS NOT NULL),
+e AS (
+  SELECT x.i, y.i AS o, sqrt((x.a - y.a) ** 2 + (x.b - y.b) ** 2 + (x.c - y.c) ** 2 + (x.d - y.d) ** 2) AS dist
+  FROM q x JOIN q y ON x.i <> y.i),
+r AS (SELECT i, o, dist, rank() OVER (PARTITION BY i ORDER BY dist) AS place FROM e),
+near AS (SELECT i, o, dist FROM r WHERE place <= 20),
+reach AS (SELECT i, max(dist) AS reach FROM near GROUP BY i),
+density AS (SELECT near.i, 1 / avg(greatest(dist, reach)) AS density FROM near JOIN reach ON reach.i = near.o GROUP BY near.i),
+around AS (SELECT near.i, avg(density) AS around FROM near JOIN density ON density.i = near.o GROUP BY near.i)
+SELECT host, hour, cpu_pct, load_1m, mem_used_bytes, latency_ms, around / density AS lof
+FROM q JOIN density USING (i) JOIN around USING (i)
+"""

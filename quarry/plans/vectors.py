@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from quarry.operators.aggs import materialize
+from quarry.operators.neighbours import neighbour_lists
 from quarry.operators.sorts import global_position
 from quarry.sources.tables import read_table
 
@@ -78,87 +80,15 @@ def vector_knn_listings(spark: SparkSession, base: str, n_queries: int = 50, k:
     return knn_search(vec, q, k).select("query_id", "rank", "listing_id", "similarity", "dot", "l1", "l2")
 
 
-#: Distances to pivots that a task holds at once.
-_DISTANCES = 1 << 21
-_MEMBER = T.StructType([
-    T.StructField("cell", T.IntegerType()), T.StructField("role", T.StringType()),
-    T.StructField("listing_id", T.LongType()), T.StructField("v", T.ArrayType(T.DoubleType())),
-])
-_NEAR = T.StructType([T.StructField("listing_id", T.LongType()), T.StructField("dists", T.ArrayType(T.DoubleType()))])
-
-
-def knn_distances(vectors: DataFrame, k: int = 5, max_pivots: int | None = None, chunk: int = 4096) -> DataFrame:
-    """Exact mean distance of every vector to its k nearest other vectors, without all pairs.
-
-    Vectors are assigned to the cell of their nearest pivot. The k nearest pivots
-    (other than the vector itself) bound its k-th neighbour distance u; a cell c
-    can hold a closer neighbour only if (d(x, p_c) - d(x, p_home)) / 2 <= u, so each
-    vector is sent as a query only to those cells. Inside a cell, members and
-    queries are processed in bounded chunks with numpy and each query keeps its k
-    best distances, which are merged per vector at the end. There are as many pivots
-    as the square root of the number of vectors, unless ``max_pivots`` asks for fewer.
-    """
-    n = vectors.count()
-    n_piv = int(min(n, max(k + 1, min(max_pivots or n, round(n ** 0.5)))))
-    piv_rows = vectors.orderBy(F.xxhash64("listing_id"), "listing_id").limit(n_piv).collect()
-    piv_ids = np.array([r["listing_id"] for r in piv_rows], dtype=np.int64)
-    piv = np.array([r["v"] for r in piv_rows], dtype=np.float64).reshape(len(piv_rows), -1)
-
-    def route(batches):
-        step = max(1, _DISTANCES // max(1, len(piv)))
-        for pdf in (whole.iloc[at : at + step] for whole in batches for at in range(0, len(whole), step)):
-            ids = pdf["listing_id"].to_numpy(dtype=np.int64)
-            m = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            squares = (m * m).sum(axis=1)[:, None] + (piv * piv).sum(axis=1)[None, :]
-            d = np.sqrt(np.maximum(squares - 2.0 * (m @ piv.T), 0.0))
-            # The bound allows for the rounding of squares that cancel.
-            slack = 1e-6 * np.sqrt(squares.max())
-            home = d.argmin(axis=1)
-            masked = np.where(ids[:, None] == piv_ids[None, :], np.inf, d)
-            u = np.sort(masked, axis=1)[:, min(k, masked.shape[1]) - 1]
-            lower = (d - d[np.arange(len(ids)), home][:, None]) / 2.0
-            cells, roles, out_ids, vecs = [], [], [], []
-            for i in range(len(ids)):
-                vi = m[i].tolist()
-                cells.append(int(home[i])), roles.append("m"), out_ids.append(int(ids[i])), vecs.append(vi)
-                for c in np.nonzero(lower[i] <= u[i] + slack)[0]:
-                    cells.append(int(c)), roles.append("q"), out_ids.append(int(ids[i])), vecs.append(vi)
-            yield pd.DataFrame({"cell": cells, "role": roles, "listing_id": out_ids, "v": vecs})
-
-    routed = vectors.mapInPandas(route, _MEMBER)
-    sizes = routed.groupBy("cell", "role").agg(F.count(F.lit(1)).alias("_n"))
-    chunks = sizes.select("cell", "role", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk)).cast("int").alias("_chunks"))
-    tagged = routed.join(F.broadcast(chunks), ["cell", "role"]).withColumn("_c", F.pmod(F.xxhash64("listing_id"), F.col("_chunks")).cast("int"))
-    chunks_m = chunks.filter(F.col("role") == "m").select("cell", F.col("_chunks").alias("_cm"))
-    chunks_q = chunks.filter(F.col("role") == "q").select("cell", F.col("_chunks").alias("_cq"))
-    members = tagged.filter(F.col("role") == "m").join(F.broadcast(chunks_q), "cell").select(
-        "cell", "role", "listing_id", "v", F.col("_c").alias("mc"), F.explode(F.sequence(F.lit(0), F.col("_cq") - 1)).alias("qc")
-    )
-    queries = tagged.filter(F.col("role") == "q").join(F.broadcast(chunks_m), "cell").select(
-        "cell", "role", "listing_id", "v", F.explode(F.sequence(F.lit(0), F.col("_cm") - 1)).alias("mc"), F.col("_c").alias("qc")
-    )
-
-    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
-        mem = pdf[pdf["role"] == "m"]
-        qry = pdf[pdf["role"] == "q"]
-        if mem.empty or qry.empty:
-            return pd.DataFrame({"listing_id": pd.Series([], dtype="int64"), "dists": pd.Series([], dtype=object)})
-        mi = mem["listing_id"].to_numpy(dtype=np.int64)
-        mm = np.stack(mem["v"].to_numpy()).astype(np.float64)
-        qi = qry["listing_id"].to_numpy(dtype=np.int64)
-        qm = np.stack(qry["v"].to_numpy()).astype(np.float64)
-        d2 = (qm * qm).sum(1)[:, None] + (mm * mm).sum(1)[None, :] - 2.0 * (qm @ mm.T)
-        d = np.sqrt(np.maximum(d2, 0.0))
-        d[qi[:, None] == mi[None, :]] = np.inf
-        take = min(k, d.shape[1])
-        best = np.sort(np.partition(d, take - 1, axis=1)[:, :take], axis=1)
-        return pd.DataFrame({"listing_id": qi, "dists": [[float(x) for x in row if np.isfinite(x)] for row in best]})
-
-    near = members.unionByName(queries).groupBy("cell", "mc", "qc").applyInPandas(nearest, _NEAR)
-    cand = near.select("listing_id", F.explode("dists").alias("d"))
-    w = Window.partitionBy("listing_id").orderBy("d")
-    top = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-    return top.groupBy("listing_id").agg(F.avg("d").alias("knn_distance"))
+def knn_distances(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """Exact mean distance of every vector (listing_id, v) to its k nearest other vectors; equal vectors are at distance 0."""
+    points = vectors.groupBy("v").agg(F.min("listing_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    points = materialize(points)
+    nearer = Window.partitionBy("id").orderBy("distance", "other").rowsBetween(Window.unboundedPreceding, -1)
+    lists = neighbour_lists(points, k).withColumn("_before", F.coalesce(F.sum("n").over(nearer), F.lit(0)))
+    taken = F.least("n", F.greatest(F.lit(k) - F.col("_before"), F.lit(0)))
+    means = lists.groupBy("id").agg((F.sum(F.col("distance") * taken) / F.sum(taken)).alias("knn_distance"))
+    return vectors.join(points.join(means, "id").select("v", "knn_distance"), "v").select("listing_id", "knn_distance")
 
 
 def listing_embedding_outliers(spark: SparkSession, base: str, k: int = 5, share: float = 0.01) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.operators import neighbours
 from quarry.operators.fuzzy import _osa, candidate_pairs, close_pairs
 from quarry.plans import catalog, geo, vectors
 from quarry.sources.tables import read_table
@@ -26,7 +27,8 @@ def test_near_duplicates_match_all_pairs(spark, sf001):
         assert abs(v - truth[k]) < 1e-12
 
 
-def test_knn_distances_are_exact(spark, sf001):
+def test_knn_distances_are_exact(spark, sf001, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK", 64)
     vec = vectors.usable_vectors(spark, sf001)
     rows = vec.collect()
     ids = np.array([r["listing_id"] for r in rows])
@@ -34,7 +36,7 @@ def test_knn_distances_are_exact(spark, sf001):
     d = np.sqrt(((m[:, None, :] - m[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
     truth = dict(zip(ids.tolist(), np.sort(d, axis=1)[:, :5].mean(axis=1)))
-    got = {r["listing_id"]: r["knn_distance"] for r in vectors.knn_distances(vec, 5, max_pivots=16, chunk=64).collect()}
+    got = {r["listing_id"]: r["knn_distance"] for r in vectors.knn_distances(vec, 5).collect()}
     assert set(got) == set(truth)
     assert max(abs(got[k] - truth[k]) for k in truth) < 1e-9
 
