@@ -4,8 +4,12 @@ Each source gets a share of the corpus's words by its weight. A document should
 fractional number of times; pivotal rounding makes the numbers whole: two documents trade words until
 one of them has a whole number, at odds that keep every document's expected number. What is left
 of a group is one fractional document, and these meet again in the next, smaller level, until each
-source has one. So a source's words miss their target by less than one document; as the longest
-documents of a group are settled first, by a short one as a rule.
+source has one, which is rounded by chance.
+
+In a trade the shorter document is settled first, so the last one tends to be long and would put its
+source off by all its length. Documents are therefore rounded from long to short in a few classes, and
+what one class leaves over or short is shared out among all shorter documents. So a source's words miss
+their target by less than one short document, if it has enough of them.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_COPIES = 3
 #: Expected number of documents that are rounded together in one group.
 FANOUT = 64
+#: Classes of length, as the least share of their source's target that documents have; longer ones are rounded first.
+CLASSES = (0.05, 0.005, 0.0)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -70,8 +76,12 @@ def _traded(state: Column, other: Column) -> Column:
     )
 
 
-def _rounded(parts: DataFrame, most_rows: int) -> DataFrame:
-    """Round the fractional parts (source, rows of the source, item) by a reduction tree; gives the items with part 0 or 1."""
+def _rounded(units: DataFrame) -> DataFrame:
+    """Round the fractional parts of documents by a reduction tree; gives them as items with part 0 or 1."""
+    item = F.struct(F.col("size").cast("double").alias("size"), "key", "doc_id", "text_key", "part", "source").alias("item")
+    rows = stored(units.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("rows")), "mix-rows")
+    most_rows = rows.agg(F.max("rows")).first()[0] or 0
+    parts = units.join(rows, F.col("source").eqNullSafe(F.col("_source"))).select("source", "rows", item)
     finished, level = [], 0
     kind = parts.schema["item"].dataType.simpleString()
     while True:
@@ -89,6 +99,20 @@ def _rounded(parts: DataFrame, most_rows: int) -> DataFrame:
             return reduce(DataFrame.union, finished)
 
 
+def _shared_out(before: DataFrame, rounded: DataFrame, others: DataFrame) -> DataFrame:
+    """The other documents with their parts raised or lowered by the words that rounding took from their source or added to it."""
+    words = lambda part: F.sum(part * F.col("size"))
+    owed = before.select("source", "size", "part").union(rounded.select("item.source", "item.size", -F.col("item.part")))
+    owed = owed.groupBy(F.col("source").alias("_source")).agg(words(F.col("part")).alias("owed"))
+    room = others.groupBy(F.col("source").alias("_same")).agg(words(F.col("part")).alias("less"), words(1 - F.col("part")).alias("more"))
+    owed = owed.join(room, F.col("_source").eqNullSafe(F.col("_same"))).drop("_same")
+    gained = F.least(F.try_divide("owed", "more"), F.lit(1.0)) * (1 - F.col("part"))
+    lost = F.greatest(F.try_divide("owed", "less"), F.lit(-1.0)) * F.col("part")
+    change = F.when(F.col("owed") > 0, gained).when(F.col("owed") < 0, lost).otherwise(0.0)
+    joined = others.join(owed, others.source.eqNullSafe(F.col("_source")), "left")
+    return joined.withColumn("part", F.col("part") + change).select(*others.columns)
+
+
 def mixed_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
     """How often the mix takes each document (doc_id, source, text).
 
@@ -103,18 +127,21 @@ def mixed_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: fl
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     units = stored(units.groupBy("doc_id", "source", "text_key", "size").agg(F.count("*").alias("n")), "mix-units")
-    sizes = units.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.count("*").alias("rows"))
+    sizes = units.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sizes = stored(sizes, "mix-sources")
     targets = source_targets(sizes.select("source", "source_size"), weights, most).withColumnRenamed("source", "_source")
-    targets = targets.join(sizes.select(F.col("source").alias("_same"), "rows"), F.col("_source").eqNullSafe(F.col("_same"))).drop("_same")
     units = units.join(targets, units.source.eqNullSafe(F.col("_source"))).drop("_source")
     expected = F.when(F.col("source_size") > 0, F.col("n") * F.col("target") / F.col("source_size")).otherwise(F.col("n") * 1.0)
     units = units.withColumn("expected", expected).withColumn("whole", F.floor("expected"))
     units = units.withColumn("part", F.col("expected") - F.col("whole")).withColumn("key", F.xxhash64("doc_id", "source", "text_key", "size"))
 
-    item = F.struct(F.col("size").cast("double").alias("size"), "key", "doc_id", "text_key", "part").alias("item")
-    most_rows = sizes.agg(F.max("rows")).first()[0] or 0
-    rounded = _rounded(units.where("size > 0").select("source", "rows", item), most_rows).select(
+    left, finished = units.where("size > 0").select("source", "target", "size", "key", "doc_id", "text_key", "part"), []
+    for share in CLASSES:
+        left = stored(left, "mix-parts")
+        longest = F.col("size") > share * F.col("target")
+        finished.append(_rounded(left.where(longest)))
+        left = _shared_out(left.where(longest), finished[-1], left.where(~longest))
+    rounded = reduce(DataFrame.union, finished).select(
         F.col("item.key").alias("_key"), F.col("item.doc_id").alias("_id"), F.col("item.text_key").alias("_text"), F.col("item.part").alias("more")
     )
     same = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text"))
