@@ -56,3 +56,33 @@ def test_listed_paths_with_final_or_double_slash(spark):
     frame = spark.createDataFrame([(i, *c) for i, c in enumerate(captures)], "id int, url string, fetched_at timestamp")
     rows = judge_captures(frame, entries).orderBy("id").collect()
     assert [r.rule for r in rows] == ["ok.org/ads", "ok.org/ads", None, None, "bad.com"]
+
+
+def test_long_dotted_addresses(spark):
+    """A made-up address with 20,000 parts."""
+    text = "a@b" + ".c" * 20000 + " 1.2.3.4"
+    found = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in found.exact] == [("email", 0, 40003), ("ip", 40004, 40011)]
+
+
+def test_trees_find_spelled_out_addresses(spark):
+    """Addresses, cards and hosts are made up; numbers that fail their checks must stay unmarked."""
+    texts = [f"please mail ann{i}@host{i % 7}.org today" for i in range(150)]
+    texts += [f"order 4111 1111 1111 {1000 + i} from 300.{i}.1.1 shipped" for i in range(150)]
+    hidden = [f"write to bob{i} (at) host{i} (dot) net please" for i in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts + hidden)], "doc_id long, text string")
+    added = {r.doc_id: {s["value"] for s in r.spans} - {s["value"] for s in r.exact} for r in personal_data(docs).collect()}
+    assert all(added[300 + i] == {f"bob{i} (at) host{i} (dot) net"} for i in range(20))
+    assert not any(added[i] for i in range(300))
+
+
+def test_long_templates_and_scattered_pairs(spark):
+    """A made-up license of 200 words, found with some words changed, but not where its word pairs are strewn about."""
+    words = [f"w{i * 7919 % 211}" for i in range(200)]
+    near = words[:50] + ["added"] + words[50:120] + words[121:]
+    strewn = " ".join(f"{a} {b} " + "x " * 3 for a, b in zip(words, words[1:]))
+    texts = ["intro " + " ".join(near), " ".join(words[:100]), strewn]
+    found = license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), notices={" ".join(words): "own"})
+    rows = found.orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["own", "", ""]
+    assert 0.95 < rows[0].score < 1 and rows[0].notices[0]["start"] == 1 and 0.45 < rows[1].score < 0.55
