@@ -2,8 +2,9 @@
 
 All rolling word pairs of a text are joined to the positions of the same pairs in license phrases.
 A pair votes for the diagonal (its position in the text less that in the phrase). Neighbouring
-diagonals are merged, so that a notice with a word added or left out still counts as one, and a
-notice is accepted if enough of the phrase's pairs are found.
+diagonals are merged, so that a notice with a word added or left out still counts as one. A notice is
+accepted if its span is checked: enough of the phrase's pairs stand in it, and it is hardly longer or
+shorter than the phrase.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Exact phrases: every place where their words stand in a row counts.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Notices that may differ by some words, and the license that each speaks for; 64 words at most.
+#: Notices that may differ by some words, and the license that each speaks for. They can be of any length.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache",
@@ -31,6 +32,8 @@ NOTICES = {
 COVERAGE = 0.85
 #: Diagonals that lie at most this far apart belong to one notice.
 _SHIFT = 2
+#: Words that a notice can have more or less than its phrase: this many, and one for each so many words of the phrase.
+_DRIFT, _DRIFT_WORDS = 4, 10
 _DOCUMENT = -1
 
 
@@ -73,17 +76,23 @@ def license_notices(docs: DataFrame, names: dict[str, str] = NAMES, notices: dic
 
     # repeated rows vote for the same bits, so they count once
     place = F.col("place") - 1 - F.col("at")
-    votes = hits.groupBy("doc_id", "text_key", "n_words", "phrase", "label", "exact", "pairs", place.alias("start")).agg(
-        F.bit_or(F.expr("shiftleft(1L, at)")).alias("found"), F.count("*").alias("rows")
+    phrase = ["doc_id", "text_key", "n_words", "phrase", "label", "exact", "pairs"]
+    votes = hits.groupBy(*phrase, F.expr("at div 64").alias("block"), place.alias("start")).agg(
+        F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("found"), F.count("*").alias("rows")
     )
     along = Window.partitionBy("doc_id", "text_key", "phrase").orderBy("start")
     apart = F.coalesce(F.col("exact") | (F.col("start") - F.lag("start").over(along) > _SHIFT), F.lit(True))
     votes = votes.withColumn("notice", F.sum(apart.cast("int")).over(along))
-    merged = votes.groupBy("doc_id", "text_key", "n_words", "phrase", "label", "exact", "pairs", "notice").agg(
-        F.bit_or("found").alias("found"), F.min("start").alias("start"), F.max("rows").alias("rows")
+    merged = votes.groupBy(*phrase, "notice", "block").agg(
+        F.bit_or("found").alias("found"), F.min("start").alias("start"), F.max("start").alias("last"), F.max("rows").alias("rows")
     )
-    share = F.bit_count("found") / F.col("pairs")
-    merged = merged.withColumn("share", share).withColumn("accepted", share >= F.when(F.col("exact"), 1.0).otherwise(coverage))
+    merged = merged.groupBy(*phrase, "notice").agg(
+        F.sum(F.bit_count("found")).alias("found"), F.min("start").alias("start"), F.max("last").alias("last"), F.max("rows").alias("rows")
+    )
+    share = F.col("found") / F.col("pairs")
+    straight = F.col("last") - F.col("start") <= _DRIFT + F.floor(F.col("pairs") / _DRIFT_WORDS)
+    accepted = F.when(F.col("exact"), share >= 1.0).otherwise((share >= coverage) & straight)
+    merged = merged.withColumn("share", share).withColumn("accepted", accepted)
     base = F.col("accepted") & F.col("exact")
     joined = lambda of: F.array_join(F.array_sort(F.collect_set(F.when(of, F.col("label")))), ",")
     found = merged.groupBy("doc_id", "text_key", "n_words").agg(

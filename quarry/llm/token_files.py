@@ -36,6 +36,10 @@ from quarry.session import fresh_dir
 
 FRAME_BYTES = 1 << 20
 LEVEL = 3
+#: Pieces of text that are encoded at once; the tokenizer's results are far larger than the ids.
+_PIECES = 4096
+#: Bytes of text that are encoded at once.
+_BATCH_BYTES = 1 << 26
 _SKIPPED = 0x184D2A50
 _FRAME = np.dtype([("at", "<u8"), ("packed", "<u4"), ("size", "<u4"), ("crc32", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("frame", "<u4"), ("first", "<u4"), ("n", "<u4")])
@@ -75,8 +79,12 @@ def encoded_texts(texts: pa.Array, tokenizer, specials: list[str], end_id: int |
     hashes, starts, counts = span_hashes(data, offsets, values, _piece_spans)
     stops = np.append(starts[1:], len(data))
     _, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+    which = which.astype(np.int32)
     pieces = [data[a:b].tobytes().decode() for a, b in zip(starts[example], stops[example])]
-    ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    del hashes, starts, stops, example
+    ids: list[list[int]] = []
+    for at in range(0, len(pieces), _PIECES):
+        ids += [e.ids for e in tokenizer.encode_batch_fast(pieces[at : at + _PIECES], add_special_tokens=False)]
     whole: dict[int, list[int]] = {}
     for special in specials:  # the tokenizer finds these before it cuts the text
         for i in np.flatnonzero(pc.fill_null(pc.match_substring(texts, special), False).to_numpy(zero_copy_only=False)):
@@ -93,11 +101,18 @@ def encoded_texts(texts: pa.Array, tokenizer, specials: list[str], end_id: int |
     flat = np.fromiter((x for own in ids for x in own), np.uint32, int(sizes.sum()))
     first, times = (np.cumsum(sizes) - sizes)[which], sizes[which]
     ends = np.concatenate([[0], np.cumsum(times)])
-    spots = np.arange(ends[-1])
-    spots += np.repeat(first - ends[:-1], times)
+    spots = np.repeat((first - ends[:-1]).astype(np.int32), times)  # a batch has less than 2**31 ids
+    spots += np.arange(ends[-1], dtype=np.int32)
     return flat[spots], ends[counts]
 
 
+def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``_BATCH_BYTES`` each."""
+    rows = max(1, batch.num_rows * _BATCH_BYTES // max(1, batch.nbytes))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def _frames(batches: Iterator[pa.RecordBatch], path: str, end_id: int | None, frame_bytes: int, level: int) -> Iterator[pa.RecordBatch]:
     """The parts of one file: a row for each frame and one for the seek table, without the last byte."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -118,7 +133,7 @@ def _frames(batches: Iterator[pa.RecordBatch], path: str, end_id: int | None, fr
         at += len(packed) + 9
         return packed + struct.pack("<II", _SKIPPED, 1)
 
-    for batch in batches:
+    for batch in (part for whole in batches for part in _cut(whole)):
         ids, offsets = encoded_texts(batch.column("text"), tokenizer, specials, end_id)
         ids, parts, held = ids.astype(f"<u{width}"), [], sum(map(len, open_ids))
         for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets, offsets[1:]):
