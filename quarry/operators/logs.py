@@ -159,10 +159,7 @@ def classify_agents(requests: DataFrame, rules: DataFrame, agent: str = "user_ag
     small bounded lookup; it is evaluated as a chain of literal regex tests, so the
     request rows are classified in place without a join or shuffle.
     """
-    limit = 10_000
-    rows = rules.orderBy("priority", "rule_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"agent rule table exceeds {limit} rules")
+    rows = rules.orderBy("priority", "rule_id").collect()
     ua = F.col(agent)
     flags = {f"_r{i}": F.coalesce(ua.rlike(r["pattern"]), F.lit(False)) for i, r in enumerate(rows)}
     out = requests.withColumns(flags)

@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 
 ERROR = "_error"
 
-# Named sub-patterns usable in ``%{NAME:field}`` templates (a small grok vocabulary).
-GROK_PATTERNS = {
-    "NUMBER": r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)",
-    "INT": r"[+-]?\d+",
-    "WORD": r"\w+",
-    "NOTSPACE": r"\S+",
-    "DATA": r".*?",
-    "GREEDYDATA": r".*",
-    "IP": r"(?:\d{1,3}\.){3}\d{1,3}|[0-9A-Fa-f:]+:[0-9A-Fa-f:]*",
-}
-
 
 def _fail(df: DataFrame, cond: Column, message: str) -> DataFrame:
     current = F.col(ERROR) if ERROR in df.columns else F.lit(None).cast("string")
@@ -173,30 +162,6 @@ def kv(df: DataFrame, field: str, field_split: str = " ", value_split: str = "="
     return df.withColumn(target or field, F.when(F.size(pairs) > 0, m))
 
 
-def grok(df: DataFrame, field: str, pattern: str) -> DataFrame:
-    """Typed columns from a ``%{NAME:field}`` template over the whole value; no match sets the error."""
-    names = []
-
-    def sub(m: re.Match) -> str:
-        names.append(m.group(2))
-        return f"({GROK_PATTERNS[m.group(1)]})"
-
-    rx = "^" + re.sub(r"%\{(\w+):(\w+)\}", sub, pattern) + "$"
-    c = F.col(field)
-    df = _fail(df, ~F.coalesce(c.rlike(rx), F.lit(False)), f"{field} does not match pattern")
-    return df.withColumns({n: F.when(c.rlike(rx), F.regexp_extract(c, rx, i + 1)) for i, n in enumerate(names)})
-
-
-def dissect(df: DataFrame, field: str, pattern: str) -> DataFrame:
-    """Split by literal delimiters of a ``%{key}`` template (no regular expressions needed)."""
-    keys = re.findall(r"%\{(\w*)\}", pattern)
-    lits = re.split(r"%\{\w*\}", pattern)
-    rx = "^" + re.escape(lits[0]) + "".join("(.*?)" + re.escape(lit) for lit in lits[1:]) + "$"
-    c = F.col(field)
-    df = _fail(df, ~F.coalesce(c.rlike(rx), F.lit(False)), f"{field} does not match dissect pattern")
-    return df.withColumns({k: F.when(c.rlike(rx), F.regexp_extract(c, rx, i + 1)) for i, k in enumerate(keys) if k})
-
-
 def drop_if(df: DataFrame, cond: Column) -> DataFrame:
     """Discard matching rows silently."""
     return df.filter(~F.coalesce(cond, F.lit(False)))

@@ -12,8 +12,8 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, IDF, Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +158,64 @@ def run_price_regression(spark: SparkSession, base: str, out_dir: str | None = N
     return {k: os.path.join(out_dir, k) for k in ("predictions", "metrics")}
 
 
+EMBEDDING_DIMS = 32
+
+
+def category_rows(listings: DataFrame) -> DataFrame:
+    """Features of a listing's category: its embedding, title, tags and brand. The SKU, which names the category, is left out."""
+    complete = F.coalesce((F.size("embedding") == EMBEDDING_DIMS) & F.forall("embedding", lambda x: x.isNotNull()), F.lit(False))
+    none = F.array_repeat(F.lit(0.0), EMBEDDING_DIMS)
+    words = F.coalesce(terms("title"), F.array().cast("array<string>"))
+    tags = F.coalesce(F.array_compact(F.transform("tags", lambda t: F.concat(F.lit("tag:"), clean_key(t)))), F.array().cast("array<string>"))
+    return listings.select(
+        "listing_id", F.col("category_path").alias("label"),
+        array_to_vector(F.when(complete, F.transform("embedding", lambda x: x.cast("double"))).otherwise(none)).alias("place"),
+        F.concat(words, tags, F.array(F.concat(F.lit("brand:"), F.coalesce(clean_key("brand"), F.lit(""))))).alias("tokens"),
+    )
+
+
+def train_category(train: DataFrame) -> PipelineModel:
+    """A pipeline from category rows to one of all categories seen in training."""
+    stages = [
+        StringIndexer(inputCol="label", outputCol="category", handleInvalid="keep"),
+        StandardScaler(inputCol="place", outputCol="scaled"),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 12, binary=True),
+        VectorAssembler(inputCols=["scaled", "tf"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="category", regParam=0.01, standardization=False, maxIter=60),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def category_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The category in which the model would file each row, and whether it is filed elsewhere."""
+    labels = F.array(*map(F.lit, model.stages[0].labels))
+    # The indexer keeps one more class for unknown labels; it is never predicted.
+    known = F.slice(vector_to_array("probability"), 1, F.size(labels))
+    found = model.transform(rows).withColumn("_known", known).withColumn("confidence", F.array_max("_known"))
+    found = found.withColumn("predicted", F.element_at(labels, F.array_position("_known", F.col("confidence")).cast("int")))
+    return found.select("listing_id", "label", "predicted", "confidence", (F.col("predicted") != F.col("label")).alias("misfiled"))
+
+
+def run_category_model(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Train on four fifths of the listings, save the model, and write predictions, accuracy and confusion matrix of the others.
+
+    The predictions come from the saved model, loaded again as a later job would.
+    """
+    rows = category_rows(read_table(spark, base, "listings"))
+    paths = {k: os.path.join(out_dir, k) for k in ("model", "predictions", "accuracy", "confusion")}
+    train_category(rows.filter(~is_test("listing_id"))).write().save(paths["model"])
+    category_predictions(PipelineModel.load(paths["model"]), rows.filter(is_test("listing_id"))).write.parquet(paths["predictions"])
+    found = spark.read.parquet(paths["predictions"])
+    found.agg(F.avg((~F.col("misfiled")).cast("int")).alias("accuracy"), F.count(F.lit(1)).alias("listings")).write.parquet(paths["accuracy"])
+    found.groupBy("label", "predicted").count().write.parquet(paths["confusion"])
+    return paths
+
+
+def listing_category_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Category that a model trained on the other listings gives each held-out listing, to find misfiled ones."""
+    return spark.read.parquet(run_category_model(spark, base, fresh_dir(spark, "categories"))["predictions"])
+
+
 LANGS = ["de", "en", "es", "fr"]
 
 

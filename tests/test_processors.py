@@ -5,15 +5,6 @@ from pyspark.sql import functions as F
 from quarry.operators import processors as p
 
 
-def test_grok_log_line(spark):
-    df = spark.createDataFrame([("123.42 400 <foo>",), ("garbage",)], "field1 string")
-    out = df.transform(lambda d: p.grok(d, "field1", r"%{NUMBER:val} %{NUMBER:status} <%{WORD:msg}>"))
-    good, bad = p.split_errors(out)
-    r = good.first()
-    assert (r["val"], r["status"], r["msg"]) == ("123.42", "400", "foo")
-    assert bad.count() == 1
-
-
 def test_kv_pairs(spark):
     df = spark.createDataFrame([("goodbye=everybody hello=world",), ("a=1 a=2 junk",)], "foo string")
     rows = [r["m"] for r in df.transform(lambda d: p.kv(d, "foo", target="m")).collect()]
@@ -36,11 +27,9 @@ def test_convert_date_bytes_and_errors(spark):
     assert errors.count(None) == 1 and any("convert n" in e for e in errors if e)
 
 
-def test_dissect_csv_and_strings(spark):
-    df = spark.createDataFrame([("1.2.3.4 - GET /a", "x,,z", "  Hi  ")], "line string, c string, s string")
-    out = df.transform(lambda d: p.dissect(d, "line", "%{ip} - %{verb} %{path}")).transform(
-        lambda d: p.csv(d, "c", ["a", "b", "c2"])).transform(lambda d: p.trim(d, "s")).transform(lambda d: p.lowercase(d, "s"))
+def test_csv_and_strings(spark):
+    df = spark.createDataFrame([("x,,z", "  Hi  ")], "c string, s string")
+    out = df.transform(lambda d: p.csv(d, "c", ["a", "b", "c2"])).transform(lambda d: p.trim(d, "s")).transform(lambda d: p.lowercase(d, "s"))
     r = out.first()
-    assert (r["ip"], r["verb"], r["path"]) == ("1.2.3.4", "GET", "/a")
     assert (r["a"], r["b"], r["c2"]) == ("x", None, "z")
     assert r["s"] == "hi"

@@ -133,3 +133,21 @@ def test_streamed_rollup_and_anomalies_equal_batch(spark, sf001, tmp_path):
     assert rows(roll, cols) == rows(metrics.rollup_host_metrics(spark, sf001), cols)
     got = rows(spark.read.parquet(paths["final"]), ["host", "hour"])
     assert got == rows(metrics.cpu_anomaly_detection(spark, sf001), ["host", "hour"])
+
+
+def test_rollup_is_correct_after_every_file(spark, sf001, tmp_path):
+    from quarry.operators.aggs import materialize
+    from quarry.sources.tables import drop_copies
+    from quarry.streaming import rollups
+
+    files = split_by(os.path.join(sf001, "host_metrics.parquet"), str(tmp_path / "in"), "ingested_at", 3)
+    for i, f in enumerate(files):
+        os.utime(f, (1000 + i, 1000 + i))
+    paths = rollups.run_metric_rollup(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files=1)
+    versions = summary.complete_folders(spark, paths["rollup"])
+    assert len(versions) == 3
+    cols = ["host", "hour", "samples", "cpu_count", "cpu_min", "cpu_max", "load_count", "load_min", "load_max"]
+    for i, version in enumerate(versions):
+        found = rollups.rollup_by_host(spark.read.parquet(os.path.join(paths["rollup"], version)))
+        read = materialize(drop_copies(spark.read.parquet(*files[: i + 1]), "sample_id"))
+        assert rows(found, cols) == rows(metrics.rollup_metrics(read), cols)
