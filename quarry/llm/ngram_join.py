@@ -208,11 +208,10 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     kept = near_duplicate_classes(docs, **options).where("is_first").groupBy("doc_id", "text_key").agg(F.first("class_key").alias("class_key"))
     kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text"), F.col("class_key").alias("_class"))
-    joined = docs.withColumn("_text", F.xxhash64("text")).join(
-        kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text"))
-    )
+    packed = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_text"))
+    joined = packed.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text")))
     one = joined.where("_class is not null").dropDuplicates(["_kept_id", "_kept_text"])
-    return one.union(joined.where("_class is null")).select(*[docs[c] for c in docs.columns])
+    return one.union(joined.where("_class is null")).select("document.*")
 
 
 def document_ngram_links(spark: SparkSession, base: str) -> DataFrame:

@@ -50,8 +50,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     A rule is a domain, which covers its subdomains, or a host with the beginning of a path
     ("example.com/ads"). Adds host, blocked, rule (the most specific active one, the first of equal
-    length) and lists (those with an active rule, sorted). A capture without host or time is not
-    blocked. Captures of one address at one time are judged once, so a popular page costs one row.
+    length) and lists (those with an active rule, sorted); columns of these names are replaced. A capture
+    without host or time is not blocked. Captures of one address at one time are judged once, so a popular
+    page costs one row.
     """
     own = captures.select(F.col("url").alias("_url"), F.col("fetched_at").alias("_at")).where("_url is not null and _at is not null").distinct()
     own = own.withColumn("_rule", F.explode(_rules_of(url_host("_url"), F.col("_url"))))
@@ -60,10 +61,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     found = own.join(active, during).groupBy("_url", "_at").agg(
         F.min(F.struct(-F.length("rule"), "rule"))["rule"].alias("_active"), F.array_sort(F.collect_set("list")).alias("_lists")
     )
-    judged = captures.join(found, (captures.url == F.col("_url")) & (captures.fetched_at == F.col("_at")), "left")
+    capture = F.col("capture")
+    judged = captures.select(F.struct("*").alias("capture")).join(found, (capture["url"] == F.col("_url")) & (capture["fetched_at"] == F.col("_at")), "left")
     return judged.select(
-        *[captures[c] for c in captures.columns if c not in ("host", "blocked", "rule", "lists")],
-        url_host(captures.url).alias("host"),
+        *[capture[c].alias(c) for c in captures.columns if c not in ("host", "blocked", "rule", "lists")],
+        url_host(capture["url"]).alias("host"),
         F.col("_active").isNotNull().alias("blocked"),
         F.col("_active").alias("rule"),
         F.coalesce("_lists", F.array().cast("array<string>")).alias("lists"),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from quarry.llm.licenses import license_notices
+from quarry.llm.ngram_join import without_near_duplicates
 from quarry.llm.personal_data import personal_data, redacted
 from quarry.llm.url_lists import judge_captures
 
@@ -86,3 +87,17 @@ def test_long_templates_and_scattered_pairs(spark):
     rows = found.orderBy("doc_id").collect()
     assert [r.labels for r in rows] == ["own", "", ""]
     assert 0.95 < rows[0].score < 1 and rows[0].notices[0]["start"] == 1 and 0.45 < rows[1].score < 0.55
+
+
+def test_columns_with_clashing_names(spark):
+    names = ["_url", "_at", "_rule", "_active", "_lists", "capture", "host", "valid_from"]
+    entries = spark.createDataFrame([("l", "bad.com", True, datetime(2024, 1, 1))], "list string, rule string, listed boolean, changed_at timestamp")
+    frame = spark.createDataFrame([("http://bad.com/x", datetime(2024, 1, 2))], "url string, fetched_at timestamp")
+    found = judge_captures(frame.select("*", *[F.lit("own").alias(n) for n in names]), entries)
+    assert found.columns == ["url", "fetched_at", *[n for n in names if n != "host"], "host", "blocked", "rule", "lists"]
+    row = found.first()
+    assert row.blocked and row.host == "bad.com" and row.rule == "bad.com" and row._url == row._active == "own"
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (3, None)], "doc_id long, text string")
+    docs = docs.select("*", *[F.lit("own").alias(n) for n in ("_text", "_id", "_kept_id", "_class", "document", "class_key")])
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
