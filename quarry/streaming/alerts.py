@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators.logs import parse_lines
 from quarry.plans.requests import error_windows, throttled_alerts
 from quarry.session import fresh_dir, use_utc
+from quarry.sources.tables import stream_path
 from quarry.streaming.copies import attempt_folder, batch_tag, complete_folders, without_copies
 from quarry.streaming.ingest import log_stream
 from quarry.streaming.summary import current_state
@@ -53,5 +54,5 @@ def run_error_watch(spark: SparkSession, source_dir: str, out_dir: str, glob: st
 
 def error_rate_watch_stream(spark: SparkSession, base: str) -> DataFrame:
     """The alerts table after streaming every shipped log file."""
-    alerts_dir = run_error_watch(spark, base, fresh_dir(spark, "error-watch"), glob="access_logs.parquet")
+    alerts_dir = run_error_watch(spark, stream_path(base, "access_logs"), fresh_dir(spark, "error-watch"))
     return current_state(spark, alerts_dir)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from quarry.plans import metrics, requests
 from quarry.streaming import ingest, summary
+from tests.frames import assert_same_rows, spark_rows
 
 
 def split_by(src: str, dst: str, order: str, parts: int) -> list[str]:
@@ -151,3 +152,14 @@ def test_rollup_is_correct_after_every_file(spark, sf001, tmp_path):
         found = rollups.rollup_by_host(spark.read.parquet(os.path.join(paths["rollup"], version)))
         read = materialize(drop_copies(spark.read.parquet(*files[: i + 1]), "sample_id"))
         assert rows(found, cols) == rows(metrics.rollup_metrics(read), cols)
+
+
+def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, tmp_path):
+    from quarry.streaming import alerts
+
+    for name in ("access_logs", "host_metrics", "ip_blocks", "agent_rules"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    queries = (alerts.error_rate_watch_stream,)
+    for query in queries:
+        from_file, from_folder = query(spark, sf0001), query(spark, str(tmp_path))
+        assert_same_rows(spark_rows(from_folder), spark_rows(from_file))
