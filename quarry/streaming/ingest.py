@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.operators.logs import REQUEST_COLUMNS, classify_agents, enrich_networks, parse_lines
 from quarry.session import fresh_dir, use_utc
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stream_path
 from quarry.streaming.copies import attempt_folder, batch_tag, complete_folders, without_copies
 
 # Declared schema of shipped log lines.
@@ -86,7 +86,7 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 def live_log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The streamed request table after processing every shipped log file."""
     out = fresh_dir(spark, "live-ingest")
-    paths = run_live_ingest(spark, base, base, out, glob="access_logs.parquet")
+    paths = run_live_ingest(spark, stream_path(base, "access_logs"), base, out)
     return read_ingested(spark, paths["requests"]).select(
         "log_id", "event_ts", "host", "client_ip", "status", "url_path", "country_code", "agent_name"
     )
