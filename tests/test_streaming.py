@@ -155,11 +155,11 @@ def test_rollup_is_correct_after_every_file(spark, sf001, tmp_path):
 
 
 def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, tmp_path):
-    from quarry.streaming import alerts
+    from quarry.streaming import alerts, rollups
 
     for name in ("access_logs", "host_metrics", "ip_blocks", "agent_rules"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    queries = (alerts.error_rate_watch_stream, ingest.live_log_ingest, summary.host_summary_stream)
+    queries = (alerts.error_rate_watch_stream, ingest.live_log_ingest, rollups.metric_rollup_stream, summary.host_summary_stream)
     for query in queries:
         from_file, from_folder = query(spark, sf0001), query(spark, str(tmp_path))
         assert_same_rows(spark_rows(from_folder), spark_rows(from_file))
