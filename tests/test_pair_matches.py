@@ -1,6 +1,9 @@
 """Matches of many queries with many listings: right, and never moved once they are found."""
 
-from quarry.plans import search
+import pyarrow.parquet as pq
+
+from quarry.operators.search import analyze
+from quarry.plans import search, suggest
 
 
 def steps_after_matching(frame) -> str:
@@ -8,6 +11,18 @@ def steps_after_matching(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("Join")[0]
 
 
+def test_saved_queries_may_miss_one_word(spark, sf001):
+    titles = {r["listing_id"]: set(analyze(r["title"])) for r in pq.read_table(f"{sf001}/listings.parquet", columns=["listing_id", "title"]).to_pylist()}
+    expected = set()
+    for rule in pq.read_table(f"{sf001}/saved_queries.parquet").to_pylist():
+        words = {t.strip().lower() for t in rule["must_terms"] or [] if t is not None}
+        if rule["active"] and len(words) >= 2:
+            expected |= {(rule["rule_id"], k, len(words & t)) for k, t in titles.items() if len(words & t) >= len(words) - 1}
+    found = suggest.saved_query_min_match(spark, sf001)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert "Exchange" not in steps_after_matching(found)
+
+
 def test_only_the_window_is_broadcast(spark, sf001):
     plan = search.rescore_top_window(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
