@@ -23,6 +23,12 @@ def test_saved_queries_may_miss_one_word(spark, sf001):
     assert "Exchange" not in steps_after_matching(found)
 
 
+def test_fuzzy_matches_stay_in_place(spark, sf0001):
+    found = suggest.fuzzy_title_search(spark, sf0001)
+    assert found.count() == found.select("word", "listing_id").distinct().count() > 0
+    assert "Exchange" not in steps_after_matching(found)
+
+
 def test_only_the_window_is_broadcast(spark, sf001):
     plan = search.rescore_top_window(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
