@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from quarry.operators.search import analyze
-from quarry.plans import search, suggest
+from quarry.plans import changes, search, suggest
 
 
 def steps_after_matching(frame) -> str:
@@ -29,6 +29,12 @@ def test_fuzzy_matches_stay_in_place(spark, sf0001):
     assert "Exchange" not in steps_after_matching(found)
 
 
+def test_alert_matches_stay_in_place(spark, sf001):
+    found = changes.percolate_listing_changes(spark, sf001)
+    assert found.count() == found.distinct().count() > 0
+    assert "Exchange" not in steps_after_matching(found)
+
+
 def test_only_the_window_is_broadcast(spark, sf001):
     plan = search.rescore_top_window(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
