@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from quarry.operators.search import analyze
-from quarry.plans import changes, search, suggest
+from quarry.plans import catalog, changes, search, suggest
 
 
 def steps_after_matching(frame) -> str:
@@ -38,3 +38,8 @@ def test_alert_matches_stay_in_place(spark, sf001):
 def test_only_the_window_is_broadcast(spark, sf001):
     plan = search.rescore_top_window(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
+
+
+def test_shingle_sets_are_not_broadcast(spark, sf001):
+    plan = catalog.near_duplicate_listings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
