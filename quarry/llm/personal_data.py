@@ -38,7 +38,6 @@ PROPOSED = {
 #: A text without a match of these holds neither.
 _HINT = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20.-]{12}", "phone": r"[0-9][\x20()./0-9-]{5}"}
 KINDS = list(EXACT)
-TRAINING_SPANS = 20_000
 PRECISION = 0.95
 _AROUND = 24
 _FEATURES = ["kind_at", "size", "digits", "digit_share", "marks", "plus", "brackets", "groups", "longest_group", "before_digit", "after_digit", "word_before", "own_line"]
@@ -102,14 +101,14 @@ def _described(spans: DataFrame) -> DataFrame:
     return spans.select("*", *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(k) for k, c in described.items()])
 
 
-def _judged(proposals: DataFrame, precision: float, rows: int) -> DataFrame:
+def _judged(proposals: DataFrame, precision: float) -> DataFrame:
     """The proposals (order, value, before, after, exact) that the trees accept and the exact formats do not hold."""
     described = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_described(proposals))
     spelled = F.regexp_replace(F.regexp_replace("value", "@", " (at) "), r"\.", " (dot) ")
     spelled = _described(proposals.where("exact and kind = 'email'").withColumn("value", spelled))
     taught = described.where("exact or checked").union(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(spelled))
     known = taught.select("features", F.col("exact").cast("double").alias("label"), F.xxhash64("value", "before").alias("key"))
-    known = stored(known.orderBy("key").limit(rows), "known-spans")
+    known = stored(known, "known-spans")
     counts = {r["label"]: r["count"] for r in known.where("key % 4 <> 0").groupBy("label").count().collect()}
     if len(counts) < 2:
         return proposals.where("false")
@@ -124,13 +123,13 @@ def _judged(proposals: DataFrame, precision: float, rows: int) -> DataFrame:
     return model.transform(described.where("not exact and not checked")).where(score >= max(0.5, wrong))
 
 
-def personal_data(docs: DataFrame, precision: float = PRECISION, training_spans: int = TRAINING_SPANS) -> DataFrame:
+def personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """Spans of personal data in every document (doc_id, text).
 
     Returns one row per input row: doc_id, exact (spans of the exact formats) and spans (these and
     the ones that the trees add; they may overlap), each an array of (start, order, end, kind, value) by
-    start. Positions count code points. Null and empty texts have none. The trees are fitted on at
-    most ``training_spans`` proposals, those with the least hashes.
+    start. Positions count code points. Null and empty texts have none. The trees learn from all
+    proposals that the exact formats decide.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _all_spans("text", EXACT, True).alias("exact"), _all_spans("text", PROPOSED, False).alias("proposed"), "text")
@@ -146,7 +145,7 @@ def personal_data(docs: DataFrame, precision: float = PRECISION, training_spans:
     other = F.exists("exact", lambda e: (e["order"] != F.col("s.order")) & meets(e)).alias("other")
     each = found.where(F.size("proposed") > 0).select("*", F.explode("proposed").alias("s")).select("doc_id", "text_key", "s.*", same, other)
     fails = reduce(lambda rest, k: F.when((F.col("kind") == k) & F.col("value").rlike(f"^(?:{EXACT[k]})$"), ~_valid(k, F.col("value"))).otherwise(rest), KINDS, F.lit(False))
-    added = _judged(each.withColumn("checked", fails | F.col("other")), precision, training_spans)
+    added = _judged(each.withColumn("checked", fails | F.col("other")), precision)
     added = added.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "order", "end", "kind", "value")).alias("added"))
     added = added.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "added")
     joined = found.join(added, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text")), "left")

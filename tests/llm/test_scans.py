@@ -1,6 +1,7 @@
 """License, personal data and URL list scans on small made-up rows."""
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,13 @@ def test_columns_with_clashing_names(spark):
     docs = docs.select("*", *[F.lit("own").alias(n) for n in ("_text", "_id", "_kept_id", "_class", "document", "class_key")])
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_trees_learn_from_every_decided_span(spark):
+    """Addresses are made up: two in each text, each an example as written and spelled out."""
+    kept = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(kept.glob("known-spans-*"))
+    docs = spark.range(5500).selectExpr("id AS doc_id", "concat('mail a', id, '@host.org or b', id, '@host.org') AS text")
+    assert personal_data(docs).count() == 5500
+    (examples,) = set(kept.glob("known-spans-*")) - before
+    assert spark.read.parquet(f"{examples}/table").count() == 22_000
