@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from quarry.operators.batch_search import block_hits
 from quarry.operators.search import analyze
 from quarry.plans import catalog, changes, search, suggest
 
@@ -43,3 +44,20 @@ def test_only_the_window_is_broadcast(spark, sf001):
 def test_shingle_sets_are_not_broadcast(spark, sf001):
     plan = catalog.near_duplicate_listings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=merge" in plan
+
+
+def test_searches_for_a_common_word_pass_on_only_wanted_hits(spark):
+    listings = spark.range(200).selectExpr(
+        "id AS listing_id", "concat('c', id % 2) AS category_path", "CAST(id AS DECIMAL(10, 2)) AS price", "CAST(NULL AS DOUBLE) AS lat", "CAST(NULL AS DOUBLE) AS lon",
+        "array(7L, id + 1000) AS title", "CAST(2 + id % 5 AS INT) AS title_dl",
+    )
+    searches = spark.range(60).selectExpr(
+        "id AS search", "'seven' AS qkey", "array(7L) AS terms", "array(1.5D) AS title_idf", "3 AS wanted", "IF(id % 2 = 0, 'c1', NULL) AS category_filter",
+        "CAST(IF(id % 3 = 0, 100, NULL) AS DECIMAL(10, 2)) AS price_max", "id = 59 AS around", "1D AS near_lat", "1D AS near_lon", "5D AS radius_km",
+    )
+    found = block_hits(listings, searches, {"title": 3.0}, held=50, asked=20).collect()
+    assert len(found) <= 60 * 3 * 8
+    best = {s: [i for i in range(0, 200, 5) if (s % 2 or i % 2) and (s % 3 or i <= 100)][:3] for s in range(59)}
+    for search, wanted in best.items():
+        assert [r.listing_id for r in sorted((r for r in found if r.search == search), key=lambda r: (-r.score, r.listing_id))][:3] == wanted
+    assert not [r for r in found if r.search == 59]
