@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import pattern_tokens, token_variants
 from quarry.session import fresh_dir, use_utc
-from quarry.sources.tables import drop_copies, read_table
+from quarry.sources.tables import drop_copies, read_table, text_partitions
 
 LONGEST_TERM = 100
+#: Characters of log lines whose postings one task sorts in memory, about.
+SEGMENT = 4_000_000
 
 
 def line_postings(lines: DataFrame) -> DataFrame:
@@ -20,17 +22,32 @@ def line_postings(lines: DataFrame) -> DataFrame:
     Tokens stand between white space. A position holds the whole token and every word or number in it,
     so "GET", "/cart?id=7" and "cart" are all found. ``partition`` is "logs-" and the UTC day of arrival.
     """
+    return _postings(_dated(lines))
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.select(F.concat(F.lit("logs-"), F.date_format("received_at", "yyyy-MM-dd")).alias("partition"), "log_id", "message")
+
+
+def _postings(lines: DataFrame) -> DataFrame:
     token = F.transform(pattern_tokens("message", r"[^ \t\r\n]+"), lambda t: token_variants(t, LONGEST_TERM))
-    day = F.concat(F.lit("logs-"), F.date_format("received_at", "yyyy-MM-dd")).alias("partition")
-    places = lines.select(day, "log_id", F.posexplode(token).alias("pos", "variants"))
+    places = lines.select("partition", "log_id", F.posexplode(token).alias("pos", "variants"))
     places = places.select("partition", "log_id", "pos", F.explode("variants").alias("term"))
     return places.groupBy("partition", "term", "log_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
 
 
-def write_line_postings(lines: DataFrame, path: str) -> None:
-    """Write the postings to a new folder with one subfolder for each partition, whose files are sorted by term."""
-    ordered = line_postings(lines).repartitionByRange("partition", "term").sortWithinPartitions("partition", "term", "log_id")
-    ordered.write.partitionBy("partition").parquet(path)
+def line_segments(lines: DataFrame, segments: int | None = None) -> DataFrame:
+    """Postings in segments, each of the lines of some successive ids of a day or of a few days, sorted by term.
+
+    The lines are dealt to the segments before they are taken apart, as postings take many times their room.
+    """
+    dealt = _dated(lines).repartitionByRange(segments or text_partitions(lines, "message", SEGMENT), "partition", "log_id")
+    return _postings(dealt).sortWithinPartitions("partition", "term", "log_id")
+
+
+def write_line_postings(lines: DataFrame, path: str, segments: int | None = None) -> None:
+    """Write the postings to a new folder with one subfolder for each partition, whose files are segments sorted by term."""
+    line_segments(lines, segments).write.partitionBy("partition").parquet(path)
 
 
 def read_line_postings(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +68,8 @@ def log_token_index(spark: SparkSession, base: str) -> DataFrame:
     """Write the index of all raw log lines to the shared folder; returns lines and occurrences of each term a day."""
     use_utc(spark)
     path = f"{fresh_dir(spark, 'log-index')}/postings"
-    write_line_postings(drop_copies(read_table(spark, base, "access_logs"), "log_id"), path)
+    lines = read_table(spark, base, "access_logs")
+    write_line_postings(drop_copies(lines, "log_id"), path, text_partitions(lines, "message", SEGMENT))
     return read_line_postings(spark, path).groupBy("partition", "term").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.size("positions")).alias("occurrences")
     )

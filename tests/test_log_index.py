@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from quarry.plans.logindex import line_postings, lines_with_term, write_line_postings
+from quarry.plans.logindex import line_postings, line_segments, lines_with_term, write_line_postings
 
 DAY = lambda d: datetime(2026, 3, d, 23, 59)
 
@@ -27,3 +27,12 @@ def test_search_reads_only_its_days(spark, tmp_path):
     assert sorted(r.log_id for r in found.collect()) == [3, 4]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition" in plan and "PushedFilters: [IsNotNull(term), EqualTo(term,slow)]" in plan
+
+
+def test_postings_are_sorted_where_their_lines_are(spark):
+    rows = [(i, DAY(1 + i % 3), f"GET /item/{i} b a") for i in range(50)]
+    segments = line_segments(spark.createDataFrame(rows, "log_id long, received_at timestamp_ntz, message string"), 4)
+    assert "Exchange" not in segments._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    parts = [[(r.partition, r.term, r.log_id) for r in part] for part in segments.rdd.glom().collect()]
+    assert len([p for p in parts if p]) == 4 and all(p == sorted(p) for p in parts)
+    assert sum(len(p) for p in parts) == 50 * 6
