@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from quarry.functions.text import clean_key, terms
 from quarry.operators.aggs import attach_totals
 from quarry.session import fresh_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, text_partitions
 
 
 def is_test(id_col: str):
@@ -217,6 +217,8 @@ def listing_category_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 LANGS = ["de", "en", "es", "fr"]
+#: Characters of reviews that one task turns into features, about.
+REVIEW_CHARACTERS = 1_000_000
 
 
 def _word_grams(word):
@@ -232,9 +234,15 @@ def _word_grams(word):
 
 def language_features(df: DataFrame, text_col: str) -> DataFrame:
     """Word terms of the whole text, and character grams of each of its distinct words."""
-    words = F.coalesce(terms(F.col(text_col)), F.array().cast("array<string>"))
-    out = df.withColumn("words", words)
-    return out.withColumn("grams", F.flatten(F.transform(F.array_distinct("words"), _word_grams)))
+    return _with_grams(_with_words(df, text_col))
+
+
+def _with_words(df: DataFrame, text_col: str) -> DataFrame:
+    return df.withColumn("words", F.coalesce(terms(F.col(text_col)), F.array().cast("array<string>")))
+
+
+def _with_grams(df: DataFrame) -> DataFrame:
+    return df.withColumn("grams", F.flatten(F.transform(F.array_distinct("words"), _word_grams)))
 
 
 def train_language(train: DataFrame) -> PipelineModel:
@@ -249,9 +257,10 @@ def train_language(train: DataFrame) -> PipelineModel:
 
 
 def language_rows(spark: SparkSession, base: str) -> DataFrame:
-    r = read_table(spark, base, "reviews").filter(F.col("lang").isin(*LANGS))
-    r = language_features(r, "body").filter(F.size("words") >= 5)
-    return r.select("review_id", "lang", "words", "grams").cache()
+    """Labelled reviews with their features. Only words are kept between uses: the grams take many times their room."""
+    r = read_table(spark, base, "reviews").filter(F.col("lang").isin(*LANGS)).select("review_id", "lang", "body")
+    r = _with_words(r.repartition(text_partitions(r, "body", REVIEW_CHARACTERS)), "body").filter(F.size("words") >= 5)
+    return _with_grams(r.select("review_id", "lang", "words").cache())
 
 
 def _predict_language(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -28,3 +28,10 @@ def test_price_model(spark, sf001):
 
 def test_language_model(spark, sf001):
     assert ml.language_test_accuracy(spark, sf001) >= 0.95
+
+
+def test_language_features_are_not_kept(spark, sf001):
+    rows = ml.language_rows(spark, sf001)
+    kept = rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[1].split("]")[0]
+    assert "words" in kept and "grams" not in kept
+    assert rows.filter("size(grams) = 0").count() == 0
