@@ -94,6 +94,13 @@ def test_entropy(spark):
     assert got[0] == (1.0, 4) and got[1] == (2.0, 4) and got[2] == (0.0, 0)
 
 
+def test_entropy_counts_whole_batches(spark):
+    df = spark.createDataFrame([("aé😀😀",), (None,), ("aaaa",)], "s string")
+    ent, n = shannon_entropy(F.col("s"))
+    assert [tuple(r) for r in df.select(ent, n).collect()] == [(1.5, 4), (0.0, None), (0.0, 4)]
+    assert "ArrowEvalPython" in df.select(ent)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keyset_paging_and_positions(spark):
     df = spark.createDataFrame([(1, "a", 18), (42, "b", 18), (172, "c", 24)], "id long, foo string, age int")
     keys = [("age", True), ("id", True)]
