@@ -58,3 +58,28 @@ def test_few_points(spark):
     assert [r.lof for r in local_outlier_factor(rows, 3).collect()] == [None, None]
     assert all(r.lof is not None for r in local_outlier_factor(rows.withColumn("n", rows.n * 0 + 1), 1).collect())
     assert local_outlier_factor(rows.limit(0), 3).count() == 0
+
+
+def test_clusters_in_many_dimensions_are_searched_apart(spark, monkeypatch):
+    """Points are compared with their own cluster, whose cells are few, and hardly with the others."""
+    rng = np.random.default_rng(8)
+    points = np.repeat(rng.normal(0, 1.1, (30, 32)), 60, axis=0) + rng.normal(0, 0.6, (1800, 32)) + 50
+    _, _, rows = frame(spark, points)
+    sent, searched = [], neighbours._searched
+    monkeypatch.setattr(neighbours, "_searched", lambda members, queries, k: sent.append(queries.count()) or searched(members, queries, k))
+    lists = {}
+    for r in neighbour_lists(rows, 5).collect():
+        lists.setdefault(r.id, set()).add(r.other)
+    _, near = expected(np.unique(points, axis=0), 5)
+    assert lists == {i: set(own.tolist()) for i, own in enumerate(near)}
+    assert sent[0] == 1800 and sent[1] < 5 * 1800
+
+
+def test_points_without_finite_place(spark):
+    """They are nobody's neighbours, and don't keep others from finding theirs."""
+    points = np.arange(40.0).reshape(20, 2)
+    points[3, 1], points[7, 0] = np.nan, np.inf
+    _, _, rows = frame(spark, points)
+    kept = np.flatnonzero(np.isfinite(np.unique(points, axis=0)).all(axis=1)).tolist()
+    found = neighbour_lists(rows, 2).collect()
+    assert {r.id for r in found} == {r.other for r in found} == set(kept)
