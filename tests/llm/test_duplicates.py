@@ -4,12 +4,14 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.llm.decontaminate import contained_items, without_contaminated
 from quarry.llm.ngram_join import choose_bands, near_duplicate_classes, without_near_duplicates
-from quarry.llm.repeated_text import without_repeats
+from quarry.llm.repeated_text import _cut_out, without_repeats
 
 SCHEMA = "doc_id long, text string, n long"
 
@@ -70,6 +72,18 @@ def test_repeated_strings_equal_brute_force(spark):
     assert hashlib.sha256(expected[1][2]).hexdigest() == hashlib.sha256(b"").hexdigest()
 
 
+def test_a_batch_is_cut_up_text_by_text():
+    anchor = {"block": 1, "one": 0, "two": 0, "piece": 0, "at": 500, "before": 300, "after": 300}
+    rows = [{"text_key": i, "text": "ab" * 1000, "anchors": [anchor] * 20} for i in range(2000)]
+    batch = pa.RecordBatch.from_pylist(rows)
+    del rows
+    tracemalloc.start()
+    cut = sum(found.num_rows for found in _cut_out(iter([batch]), 400))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert cut == 40_000 and peak < 2_000_000  # the texts alone take 4 MB
+
+
 def test_items_inside_long_documents(spark):
     source = random.Random(3)
     item, long = _text(source, 30), _text(source, 5000)
